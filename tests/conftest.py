@@ -55,3 +55,11 @@ def sf0001() -> str:
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="plexus-case-")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows folder next to the scale folders")
+    return path
