@@ -63,9 +63,12 @@ def sampled_component_count(spark: SparkSession, data_dir: str, n: int = SAMPLE_
     return sampled_components(spark, inputs.follow_edges(spark, data_dir), n, seed)
 
 
-SAMPLED_COMPONENT_COUNT_SQL = f"""SELECT COUNT(*) AS sample_size,
-  COUNT(DISTINCT component) AS num_components
-FROM ({_components_sql(SAMPLED_SUBGRAPH_CTE, "SELECT id FROM smp")}) x"""
+def _components_count_sql(sampled_cte: str) -> str:
+    return f"""SELECT COUNT(*) AS sample_size, COUNT(DISTINCT component) AS num_components
+FROM ({_components_sql(sampled_cte, "SELECT id FROM smp")}) x"""
+
+
+SAMPLED_COMPONENT_COUNT_SQL = _components_count_sql(SAMPLED_SUBGRAPH_CTE)
 
 
 def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,16 +17,22 @@ log = logging.getLogger("plexus")
 
 # Lines of the text dump classified as DuckDB sees them: the UTF-8 text (null
 # when invalid), the first-byte tests and the white-space tokens.
-LINES_CTE = f"""l AS (
+LINES_CTE = f"""lr AS (
   SELECT file_name, line_no, raw, try(decode(raw)) AS txt,
          octet_length(raw) = 0 AS is_empty, hex(raw) LIKE '23%' AS is_hash
   FROM edge_lines
 ),
-t AS (
-  SELECT *, regexp_extract_all(txt, '{TOKEN_PATTERN}') AS toks FROM l
+lt AS (
+  SELECT *, regexp_extract_all(txt, '{TOKEN_PATTERN}') AS toks FROM lr
 )"""
 
 
+# Edges of the text dump as DuckDB parses them, named like the follow edges.
+TEXT_EDGES_CTE = f"""{LINES_CTE},
+e AS (SELECT toks[1] AS src, toks[2] AS dst FROM lt
+      WHERE txt IS NOT NULL AND NOT is_empty AND NOT is_hash AND len(toks) = 2)"""
+
+
 def load_text_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the text dump into string edges; write the edges and the rejected lines.
 
@@ -39,7 +45,7 @@ def load_text_edges(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 LOAD_TEXT_EDGES_SQL = f"""WITH {LINES_CTE}
-SELECT file_name, line_no, toks[1] AS src, toks[2] AS dst FROM t
+SELECT file_name, line_no, toks[1] AS src, toks[2] AS dst FROM lt
 WHERE txt IS NOT NULL AND NOT is_empty AND NOT is_hash AND len(toks) = 2"""
 
 
@@ -58,7 +64,7 @@ def parse_edge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PARSE_EDGE_LINES_SQL = f"""WITH {LINES_CTE}
-SELECT file_name, line_no, toks[1] AS src, toks[2] AS dst FROM t
+SELECT file_name, line_no, toks[1] AS src, toks[2] AS dst FROM lt
 WHERE txt IS NOT NULL AND len(toks) = 2"""
 
 
@@ -76,7 +82,7 @@ r AS (
          CASE WHEN txt IS NULL THEN 'invalid_utf8' WHEN is_empty THEN 'empty'
               WHEN is_hash THEN 'comment' WHEN len(toks) <> 2 THEN 'token_count' END AS reason,
          toks
-  FROM t
+  FROM lt
 )
 SELECT file_name, line_no, raw, reason,
        CASE WHEN reason = 'token_count' THEN CAST(len(toks) AS INTEGER) END AS tokens
@@ -116,7 +122,7 @@ def string_first_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STRING_FIRST_VERTICES_SQL = f"""WITH {LINES_CTE},
-e AS (SELECT toks[1] AS src, toks[2] AS dst FROM t
+e AS (SELECT toks[1] AS src, toks[2] AS dst FROM lt
       WHERE txt IS NOT NULL AND NOT is_empty AND NOT is_hash AND len(toks) = 2),
 v AS (SELECT src AS id FROM e UNION SELECT dst FROM e)
 SELECT id, CAST(ROW_NUMBER() OVER (ORDER BY id COLLATE "C") AS INTEGER) AS position
