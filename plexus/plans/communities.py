@@ -271,3 +271,15 @@ SELECT a.home_group AS src_group, b.home_group AS dst_group, COUNT(*) AS edges,
 FROM e JOIN accounts a ON a.user_id = e.src JOIN accounts b ON b.user_id = e.dst
 WHERE a.home_group IS NOT NULL AND b.home_group IS NOT NULL
 GROUP BY a.home_group, b.home_group"""
+
+
+def spectral_communities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Communities by power iteration (spectral) clustering of the simple follow graph."""
+    from plexus.operators.learning import spectral_clusters
+    return spectral_clusters(inputs.follow_edges(spark, data_dir), k)
+
+
+def spam_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spam or bot scores of unreviewed accounts from graph features and moderator labels."""
+    from plexus.operators.learning import spam_scores
+    return spam_scores(inputs.follows(spark, data_dir), inputs.accounts(spark, data_dir))

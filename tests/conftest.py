@@ -63,3 +63,8 @@ def odd_dir() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd-rows folder next to the scale folders")
     return path
+
+
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return os.path.join(data_root(), "sf0.1")
