@@ -34,13 +34,15 @@ def weighted_links(edges: DataFrame) -> DataFrame:
 
 def pagerank(spark: SparkSession, edges: DataFrame, vertex_ids: DataFrame | None = None,
              reset: float = 0.15, iterations: int = 10, normalised_start: bool = False,
-             rescale: bool = True) -> DataFrame:
+             rescale: bool = True, store_every: int = 5) -> DataFrame:
     """``(id, pagerank)`` for every vertex.
 
     ``vertex_ids`` defaults to the ends of ``edges``; vertices without edges
     get the base rank.  ``normalised_start`` starts from 1/n with base
     reset/n (the sampled variants); ``rescale`` multiplies the final ranks
-    by n / sum so they sum to n (the whole-graph variant).
+    by n / sum so they sum to n (the whole-graph variant).  The rank table
+    is stored (lineage cut) every ``store_every`` rounds; the rounds in
+    between run as one job.
     """
     v = (vertex_ids if vertex_ids is not None else vertex_set(edges)).select("id")
     writer = StateWriter(spark, "pagerank")
@@ -55,16 +57,20 @@ def pagerank(spark: SparkSession, edges: DataFrame, vertex_ids: DataFrame | None
     links = (weighted_links(edges)
              .repartition("src")
              .persist(StorageLevel.MEMORY_AND_DISK))
+    # Vertices that no link reaches keep the base rank in every round; stored
+    # once, they are appended to each round's sums instead of joining all
+    # vertices again.
+    unreached = writer.pin(v.join(links.select(F.col("dst").alias("id")).distinct(), "id",
+                                  "left_anti"))
     try:
         ranks = writer.store(v.select("id", F.lit(start).alias("rank")))
-        for _ in range(iterations):
+        for i in range(iterations):
             sums = (links.join(ranks.withColumnRenamed("id", "src"), "src")
                     .groupBy(F.col("dst").alias("id"))
                     .agg(F.sum(F.col("share") * F.col("rank")).alias("s")))
-            nxt = (v.join(sums, "id", "left")
-                   .select("id", (F.lit(base) + (1.0 - reset) * F.coalesce("s", F.lit(0.0)))
-                           .alias("rank")))
-            ranks = writer.store(nxt)
+            reached = sums.select("id", (F.lit(base) + (1.0 - reset) * F.col("s")).alias("rank"))
+            nxt = reached.unionByName(unreached.select("id", F.lit(base).alias("rank")))
+            ranks = writer.store(nxt) if (i + 1) % store_every == 0 else nxt
     finally:
         links.unpersist()
     if rescale:
