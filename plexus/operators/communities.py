@@ -93,36 +93,36 @@ def _weighted_modularity(links: DataFrame, assign: DataFrame, kv: DataFrame,
     return row["inside"] / m - row["k2"] / (two_m * two_m)
 
 
-def _move_round(links: DataFrame, assign: DataFrame, kv: DataFrame, two_m: float,
+def _move_round(nbrs: DataFrame, assign: DataFrame, kv: DataFrame, two_m: float,
                 seed: int, level: int, rnd: int) -> DataFrame:
-    """One parallel move step; returns the new ``(id, c)``."""
-    both = (links.where(F.col("u") != F.col("v"))
-            .select(F.col("u").alias("id"), F.col("v").alias("nbr"), "w")
-            .unionByName(links.where(F.col("u") != F.col("v"))
-                         .select(F.col("v").alias("id"), F.col("u").alias("nbr"), "w")))
-    to_c = (both.join(assign.select(F.col("id").alias("nbr"), F.col("c").alias("cn")), "nbr")
-            .groupBy("id", "cn").agg(F.sum("w").alias("k_ic")))
+    """One parallel move step over ``nbrs`` ``(id, nbr, w)``; returns ``(id, c, moved)``.
+
+    The score of moving vertex i into community C is ``2m * k_iC - k_i * K_C``
+    with i itself left out of K_C; i moves to its best neighbouring
+    community when that beats staying, ties going to the smallest community.
+    """
     tot = kv.join(assign, "id").groupBy("c").agg(F.sum("k").alias("ctot"))
-    me = assign.join(kv, "id")
+    me = (assign.join(kv, "id").join(tot, "c")
+          .select("id", "c", "k", (F.col("ctot") - F.col("k")).alias("own_rest")))
+    to_c = (nbrs.join(assign.select(F.col("id").alias("nbr"), F.col("c").alias("cn")), "nbr")
+            .groupBy("id", "cn").agg(F.sum("w").alias("k_ic")))
     cand = (to_c.join(me, "id")
-            .join(tot.select(F.col("c").alias("cn"), F.col("ctot")), "cn")
-            .withColumn("K_excl", F.col("ctot") - F.when(F.col("cn") == F.col("c"), F.col("k"))
-                        .otherwise(F.lit(0.0)))
-            .withColumn("score", F.lit(two_m) * F.col("k_ic") - F.col("k") * F.col("K_excl")))
-    own = (cand.where(F.col("cn") == F.col("c"))
-           .select("id", F.col("score").alias("own_score")))
-    best = (cand.where(F.col("cn") != F.col("c"))
-            .groupBy("id").agg(F.min(F.struct((-F.col("score")).alias("neg"),
-                                              F.col("cn").alias("cn"))).alias("b")))
-    solo_score = me.join(tot, "c").select(
-        "id", (-F.col("k") * (F.col("ctot") - F.col("k"))).alias("solo_own"))
+            .join(tot.select(F.col("c").alias("cn"), "ctot"), "cn")
+            .select("id", "cn", "c",
+                    (F.lit(two_m) * F.col("k_ic") - F.col("k") * F.when(
+                        F.col("cn") == F.col("c"), F.col("own_rest")).otherwise(F.col("ctot")))
+                    .alias("score")))
+    scored = cand.groupBy("id").agg(
+        F.max(F.when(F.col("cn") == F.col("c"), F.col("score"))).alias("own_score"),
+        F.min(F.when(F.col("cn") != F.col("c"),
+                     F.struct((-F.col("score")).alias("neg"), F.col("cn").alias("cn"))))
+        .alias("b"))
     allowed = F.pmod(F.xxhash64(F.lit(seed), F.lit(level), F.lit(rnd), F.col("id")), F.lit(2)) == 0
-    return (me.join(best, "id", "left").join(own, "id", "left").join(solo_score, "id")
-            .withColumn("own", F.coalesce("own_score", "solo_own"))
-            .withColumn("move", allowed & F.col("b").isNotNull()
-                        & ((-F.col("b.neg")) > F.col("own")))
-            .select("id", F.when(F.col("move"), F.col("b.cn")).otherwise(F.col("c")).alias("c"),
-                    F.col("move").alias("moved")))
+    own = F.coalesce(F.col("own_score"), -F.col("k") * F.col("own_rest"))
+    move = allowed & F.col("b").isNotNull() & ((-F.col("b.neg")) > own)
+    return (me.join(scored, "id", "left")
+            .select("id", F.when(move, F.col("b.cn")).otherwise(F.col("c")).alias("c"),
+                    move.alias("moved")))
 
 
 def louvain(spark: SparkSession, edges: DataFrame, max_levels: int = 3, max_rounds: int = 6,
@@ -148,11 +148,16 @@ def louvain(spark: SparkSession, edges: DataFrame, max_levels: int = 3, max_roun
         two_m = kv.agg(F.sum("k")).first()[0] or 0.0
         if two_m == 0:
             break
+        nbrs = writer.pin(
+            links.where(F.col("u") != F.col("v"))
+            .select(F.inline(F.array(
+                F.struct(F.col("u").alias("id"), F.col("v").alias("nbr"), F.col("w").alias("w")),
+                F.struct(F.col("v").alias("id"), F.col("u").alias("nbr"), F.col("w").alias("w"))))))
         assign = writer.pin(kv.select("id", F.col("id").alias("c")))
         best_q = _weighted_modularity(links, assign, kv, two_m)
         start_q, best = best_q, assign
         for rnd in range(max_rounds):
-            nxt = writer.pin(_move_round(links, assign, kv, two_m, seed, level, rnd))
+            nxt = writer.pin(_move_round(nbrs, assign, kv, two_m, seed, level, rnd))
             assign = nxt.select("id", "c")
             q = _weighted_modularity(links, assign, kv, two_m)
             gained = q - best_q
