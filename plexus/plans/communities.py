@@ -170,6 +170,30 @@ SELECT top.id, top.score, roles.z, roles.p, roles.role,
 FROM top LEFT JOIN roles USING (id)"""
 
 
+INFLUENCER_ROLE_STUDY_SQL = f"""WITH {ZSCORE_CTE},
+pr AS ({PAGERANK_SQL}),
+kk_all AS (SELECT id, COUNT(*) AS degree FROM (SELECT src AS id FROM e UNION ALL
+           SELECT dst FROM e) GROUP BY id),
+sc AS (SELECT 'pagerank' AS ranking, id, pagerank AS score FROM pr
+       UNION ALL SELECT 'degree', id, CAST(degree AS DOUBLE) FROM kk_all),
+top AS (SELECT ranking, id FROM (
+          SELECT ranking, id, ROW_NUMBER() OVER (PARTITION BY ranking
+                                                 ORDER BY ROUND(score, 9) DESC, id) AS position
+          FROM sc) WHERE position <= 100),
+kinds AS (SELECT t.ranking, CASE WHEN r.role = 'R5' THEN 'leader'
+                                 WHEN r.role IN ('R3', 'R4', 'R6', 'R7') THEN 'bridge'
+                                 ELSE 'member' END AS kind
+          FROM top t LEFT JOIN roles r USING (id)),
+ranked AS (SELECT ranking, COUNT(*) AS n FROM top GROUP BY ranking),
+grid AS (SELECT * FROM (VALUES ('pagerank'), ('degree')) a(ranking),
+                       (VALUES ('leader'), ('bridge'), ('member')) b(kind))
+SELECT g.ranking, g.kind, CAST(COUNT(k.kind) AS BIGINT) AS accounts,
+       CASE WHEN MAX(r.n) > 0 THEN CAST(COUNT(k.kind) AS DOUBLE) / MAX(r.n) END AS share
+FROM grid g LEFT JOIN kinds k ON k.ranking = g.ranking AND k.kind = g.kind
+LEFT JOIN ranked r ON r.ranking = g.ranking
+GROUP BY g.ranking, g.kind"""
+
+
 def detected_influencer_roles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top-k PageRank accounts' roles when communities come from Louvain."""
     edges = inputs.follow_edges(spark, data_dir)

@@ -26,3 +26,31 @@ def test_matches_sql(spark, sf001, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
+
+
+def test_influencer_role_study_matches_sql(spark, sf001, scratch_dir):
+    df = communities.influencer_role_study(spark, sf001, out_dir=scratch_dir)
+    assert df.count() == 6
+    assert_matches_sql(df, sf001, communities.INFLUENCER_ROLE_STUDY_SQL)
+
+
+def test_pagerank_edge_sample_matches_sql(spark, sf001):
+    from plexus.plans import centrality
+    assert_matches_sql(centrality.pagerank_edge_sample(spark, sf001), sf001,
+                       centrality.PAGERANK_EDGE_SAMPLE_SQL)
+
+
+def test_pagerank_edge_sample_small_sample_matches_sql(spark, sf001):
+    from plexus.plans import centrality
+    sql = (centrality.PAGERANK_EDGE_SAMPLE_SQL.replace("LIMIT 100000)", "LIMIT 300)", 1)
+           .replace("LIMIT 100000)", "LIMIT 500)", 1))
+    df = centrality.pagerank_edge_sample(spark, sf001, n_vertices=300, n_edges=500)
+    assert_matches_sql(df, sf001, sql)
+
+
+def test_small_vertex_samples_match_sql(spark, sf001):
+    from plexus.plans import centrality, connectivity
+    sql = centrality.PAGERANK_VERTEX_SAMPLE_SQL.replace("LIMIT 100000)", "LIMIT 300)")
+    assert_matches_sql(centrality.pagerank_vertex_sample(spark, sf001, n=300), sf001, sql)
+    sql = connectivity.SAMPLED_COMPONENT_COUNT_SQL.replace("LIMIT 100000)", "LIMIT 300)")
+    assert_matches_sql(connectivity.sampled_component_count(spark, sf001, n=300), sf001, sql)
