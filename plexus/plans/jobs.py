@@ -136,8 +136,7 @@ def chunked_degree_job(spark: SparkSession, data_dir: str, chunk_lines: int = CH
     """Degrees counted chunk by chunk over the text dump and merged into one stored table."""
     out = out_dir or output_path(spark, "chunked-degrees")
     chunked = line_chunks(inputs.edge_lines(spark, data_dir), chunk_lines)
-    parsed = (edge_dump.load_text_edges(chunked.drop("batch_id")).join(
-        chunked.select("file_name", "line_no", "batch_id"), ["file_name", "line_no"]))
+    parsed = edge_dump.load_text_edges(chunked, keep=("batch_id",))
     store = upserts.VersionedStore(spark, f"{out}/store",
                                    upserts.degree_merge_spec("string", "src", "dst"))
     merged = store.apply(parsed).select("id", "in_degree", "out_degree", "degree")

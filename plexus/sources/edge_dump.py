@@ -74,11 +74,14 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "src", "dst"))
 
 
-def load_text_edges(lines: DataFrame) -> DataFrame:
-    """Accepted lines as ``(file_name, line_no, src, dst)``; comments and bad lines skipped."""
+def load_text_edges(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted lines as ``(file_name, line_no, src, dst)``; comments and bad lines skipped.
+
+    ``keep`` names further columns of ``lines`` to carry along (such as a chunk number).
+    """
     return (_classify(lines)
             .where(F.col("reason").isNull())
-            .select("file_name", "line_no", "src", "dst"))
+            .select("file_name", "line_no", "src", "dst", *keep))
 
 
 def rejected_edge_lines(lines: DataFrame) -> DataFrame:
