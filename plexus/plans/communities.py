@@ -14,6 +14,7 @@ from plexus.operators.degree import degrees
 from plexus.operators.pagerank import pagerank as pagerank_op
 from plexus.plans import inputs
 from plexus.plans.centrality import PAGERANK_SQL
+from plexus.plans.parallel import run_together
 from plexus.plans.clustering import SIMPLE_CTE
 from plexus.plans.structure import FOLLOW_EDGES_CTE
 from plexus.session import output_path
@@ -154,8 +155,11 @@ def influencer_roles(spark: SparkSession, data_dir: str, k: int = 10,
                      by: str = "pagerank") -> DataFrame:
     """The k most influential accounts marked leader, bridge or member."""
     edges = inputs.follow_edges(spark, data_dir)
-    r = roles.node_roles(edges, home_groups(spark, data_dir))
-    return roles.influencer_roles(influence_scores(spark, edges, by), r, k)
+    scores, r = run_together(
+        lambda: influence_scores(spark, edges, by),
+        lambda: sinks.write_and_reload(spark, roles.node_roles(edges, home_groups(spark, data_dir)),
+                                       output_path(spark, "roles")))
+    return roles.influencer_roles(scores, r, k)
 
 
 INFLUENCER_ROLES_SQL = f"""WITH {ZSCORE_CTE},

@@ -25,6 +25,7 @@ from plexus.plans.connectivity import COMPONENT_COUNT_SQL, _components_count_sql
     sampled_components
 from plexus.plans.degrees import DEGREES_CTE, VERTEX_DEGREES_SQL
 from plexus.plans.loading import TEXT_EDGES_CTE
+from plexus.plans.parallel import run_together
 from plexus.plans.structure import FOLLOW_EDGES_CTE
 from plexus.session import output_path
 from plexus.sources import edge_dump, sinks, tables
@@ -42,15 +43,21 @@ def graph_indicators_job(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or output_path(spark, "graph-indicators")
     edges = sinks.write_and_reload(spark, inputs.text_edges(spark, data_dir), f"{out}/edges")
     d = sinks.write_and_reload(spark, degree.degrees(edges), f"{out}/degrees")
-    sinks.write_table(top_k(d, [F.col("degree").desc(), F.col("id").asc()], 10),
-                      f"{out}/top_degree")
-    sinks.write_table(_top_ranks(pagerank(spark, edges)), f"{out}/top_pagerank")
-    sinks.write_table(degree.degree_distribution(edges), f"{out}/degree_distribution")
+    _, _, _, clustering, components = run_together(
+        lambda: sinks.write_table(top_k(d, [F.col("degree").desc(), F.col("id").asc()], 10),
+                                  f"{out}/top_degree"),
+        lambda: sinks.write_table(_top_ranks(pagerank(spark, edges)), f"{out}/top_pagerank"),
+        lambda: sinks.write_table(degree.degree_distribution(edges),
+                                  f"{out}/degree_distribution"),
+        lambda: sinks.write_and_reload(spark, average_clustering(edges),
+                                       f"{out}/average_clustering"),
+        lambda: sinks.write_and_reload(spark, component_count(spark, edges),
+                                       f"{out}/component_count"))
     stats = d.agg(F.count("*").cast("bigint").alias("num_nodes"),
                   F.coalesce(F.sum("out_degree"), F.lit(0)).cast("bigint").alias("num_edges"),
                   F.coalesce(F.max("degree"), F.lit(0)).cast("bigint").alias("max_degree"))
     n = F.col("num_nodes").cast("double")
-    summary = (stats.join(average_clustering(edges)).join(component_count(spark, edges))
+    summary = (stats.join(clustering).join(components)
                .select("num_nodes", "num_edges",
                        F.when(F.col("num_nodes") > 1, 2.0 * F.col("num_edges") / (n * (n - 1.0)))
                        .otherwise(0.0).alias("density"),
@@ -65,8 +72,10 @@ def sql_graph_report_job(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or output_path(spark, "sql-graph-report")
     loaded = tables.load_edge_table(spark, inputs.table_path(data_dir, "follows"))
     edges = sinks.write_and_reload(spark, loaded.edges, f"{out}/edges")
-    sinks.write_table(degree.degree_ranking(spark, edges), f"{out}/degree_ranking")
-    sinks.write_table(degree.adjacency_matrix_head(edges, 10), f"{out}/adjacency_matrix")
+    run_together(
+        lambda: sinks.write_table(degree.degree_ranking(spark, edges), f"{out}/degree_ranking"),
+        lambda: sinks.write_table(degree.adjacency_matrix_head(edges, 10),
+                                  f"{out}/adjacency_matrix"))
     d = degree.degrees(edges)
     stats = d.agg(F.count("*").cast("bigint").alias("num_nodes"),
                   F.coalesce(F.sum("out_degree"), F.lit(0)).cast("bigint").alias("num_edges"),
@@ -95,12 +104,15 @@ def sampled_graph_metrics_job(spark: SparkSession, data_dir: str, n: int = SAMPL
     out = out_dir or output_path(spark, "sampled-graph-metrics")
     edges = sinks.write_and_reload(spark, inputs.text_edges(spark, data_dir), f"{out}/edges")
     d = sinks.write_and_reload(spark, degree.degrees(edges), f"{out}/degrees")
-    sinks.write_table(top_k(d, [F.col("degree").desc(), F.col("id").asc()], 10),
-                      f"{out}/top_degree")
-    sinks.write_table(degree.degree_distribution_head(edges, 15), f"{out}/degree_distribution_head")
-    ranks = sampled_vertex_pagerank(spark, edges, n, seed)
+    _, _, ranks, comps = run_together(
+        lambda: sinks.write_table(top_k(d, [F.col("degree").desc(), F.col("id").asc()], 10),
+                                  f"{out}/top_degree"),
+        lambda: sinks.write_table(degree.degree_distribution_head(edges, 15),
+                                  f"{out}/degree_distribution_head"),
+        lambda: sampled_vertex_pagerank(spark, edges, n, seed),
+        lambda: sinks.write_and_reload(spark, sampled_components(spark, edges, n, seed),
+                                       f"{out}/sampled_components"))
     sinks.write_table(_top_ranks(ranks), f"{out}/top_sampled_pagerank")
-    comps = sampled_components(spark, edges, n, seed)
     stats = d.agg(F.count("*").cast("bigint").alias("num_nodes"),
                   F.coalesce(F.sum("out_degree"), F.lit(0)).cast("bigint").alias("num_edges"))
     nn = F.col("num_nodes").cast("double")
@@ -141,13 +153,14 @@ def chunked_degree_job(spark: SparkSession, data_dir: str, chunk_lines: int = CH
                                    upserts.degree_merge_spec("string", "src", "dst"))
     merged = store.apply(parsed).select("id", "in_degree", "out_degree", "degree")
     edges = sinks.write_and_reload(spark, parsed.select("src", "dst"), f"{out}/edges")
-    sinks.write_table(top_k(merged, [F.col("degree").desc(), F.col("id").asc()], 10),
-                      f"{out}/top_degree")
-    sinks.write_table(sampled_components(spark, edges, SAMPLE_SIZE, seed),
-                      f"{out}/sampled_components")
-    sinks.write_table(_top_ranks(sampled_edge_pagerank(spark, edges, SAMPLE_SIZE, SAMPLE_SIZE,
-                                                       seed)),
-                      f"{out}/top_edge_sample_pagerank")
+    run_together(
+        lambda: sinks.write_table(top_k(merged, [F.col("degree").desc(), F.col("id").asc()], 10),
+                                  f"{out}/top_degree"),
+        lambda: sinks.write_table(sampled_components(spark, edges, SAMPLE_SIZE, seed),
+                                  f"{out}/sampled_components"),
+        lambda: sinks.write_table(_top_ranks(sampled_edge_pagerank(spark, edges, SAMPLE_SIZE,
+                                                                   SAMPLE_SIZE, seed)),
+                                  f"{out}/top_edge_sample_pagerank"))
     return merged
 
 
