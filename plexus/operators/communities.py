@@ -29,20 +29,29 @@ def community_key(community: Column, vertex: Column) -> Column:
                   ).otherwise(F.struct(F.lit(False).alias("solo"), community.alias("c")))
 
 
-def label_propagation(spark: SparkSession, edges: DataFrame, iterations: int = 5) -> DataFrame:
-    """``(id, community)`` after ``iterations`` synchronous rounds."""
+def label_propagation(spark: SparkSession, edges: DataFrame, iterations: int = 5,
+                      store_every: int = 5) -> DataFrame:
+    """``(id, community)`` after ``iterations`` synchronous rounds.
+
+    Labels are stored (lineage cut) every ``store_every`` rounds and after the last.
+    """
     writer = StateWriter(spark, "label-propagation")
-    nbrs = writer.pin(simple_neighbors(simple_edges(edges)))
-    labels = writer.store(vertex_set(edges).select("id", F.col("id").alias("label")))
-    for _ in range(iterations):
-        votes = (nbrs.join(labels.select(F.col("id").alias("nbr"), "label"), "nbr")
-                 .select("id", "label")
-                 .unionByName(labels.select("id", "label")))
+    v = vertex_set(edges)
+    # Each vertex lists itself among its voters, so its own label counts once
+    # and every round reads the previous labels through a single join.
+    voters = writer.pin(simple_neighbors(simple_edges(edges))
+                        .unionByName(v.select("id", F.col("id").alias("nbr"))))
+    labels = v.select("id", F.col("id").alias("label"))
+    for i in range(iterations):
+        votes = (voters.join(labels.select(F.col("id").alias("nbr"), "label"), "nbr")
+                 .select("id", "label"))
         counts = votes.groupBy("id", "label").agg(F.count("*").alias("n"))
         best = counts.groupBy("id").agg(
             F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("label").alias("label")))
             .alias("best"))
-        labels = writer.store(best.select("id", F.col("best.label").alias("label")))
+        nxt = best.select("id", F.col("best.label").alias("label"))
+        done = i + 1 == iterations or (i + 1) % store_every == 0
+        labels = writer.store(nxt) if done else nxt
     writer.release()
     return labels.select("id", F.col("label").alias("community"))
 

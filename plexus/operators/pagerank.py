@@ -63,22 +63,20 @@ def pagerank(spark: SparkSession, edges: DataFrame, vertex_ids: DataFrame | None
     unreached = writer.pin(v.join(links.select(F.col("dst").alias("id")).distinct(), "id",
                                   "left_anti"))
     try:
-        ranks = writer.store(v.select("id", F.lit(start).alias("rank")))
+        ranks = v.select("id", F.lit(start).alias("rank"))
         for i in range(iterations):
             sums = (links.join(ranks.withColumnRenamed("id", "src"), "src")
                     .groupBy(F.col("dst").alias("id"))
                     .agg(F.sum(F.col("share") * F.col("rank")).alias("s")))
             reached = sums.select("id", (F.lit(base) + (1.0 - reset) * F.col("s")).alias("rank"))
             nxt = reached.unionByName(unreached.select("id", F.lit(base).alias("rank")))
-            ranks = writer.store(nxt) if (i + 1) % store_every == 0 else nxt
+            last = i + 1 == iterations
+            ranks = writer.store(nxt) if last or (i + 1) % store_every == 0 else nxt
     finally:
         links.unpersist()
+    writer.release()
     if rescale:
         total = ranks.agg(F.sum("rank")).first()[0] or 0.0
         factor = n / total if total else 1.0
-        final = ranks.select("id", (F.col("rank") * F.lit(factor)).alias("pagerank"))
-    else:
-        final = ranks.select("id", F.col("rank").alias("pagerank"))
-    result = writer.store(final)
-    writer.release()
-    return result
+        return ranks.select("id", (F.col("rank") * F.lit(factor)).alias("pagerank"))
+    return ranks.select("id", F.col("rank").alias("pagerank"))
