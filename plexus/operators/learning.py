@@ -86,8 +86,13 @@ def spam_model(labelled: DataFrame):
 def spam_scores(follows: DataFrame, accounts: DataFrame) -> DataFrame:
     """``(user_id, spam_score, flagged)`` for every account without a moderator verdict."""
     feats = account_features(follows, accounts)
-    model = spam_model(feats.where(F.col("spam_label").isNotNull()))
-    scored = model.transform(feats.where(F.col("spam_label").isNull()))
+    labelled = feats.where(F.col("spam_label").isNotNull())
+    unreviewed = feats.where(F.col("spam_label").isNull())
+    if labelled.limit(1).count() == 0:
+        # Nothing to learn from: every unreviewed account gets no score.
+        return unreviewed.select("user_id", F.lit(None).cast("double").alias("spam_score"),
+                                 F.lit(None).cast("boolean").alias("flagged"))
+    scored = spam_model(labelled).transform(unreviewed)
     p = vector_to_array("probability")[1]
     return scored.select("user_id", p.alias("spam_score"), (p >= 0.5).alias("flagged"))
 

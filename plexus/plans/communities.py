@@ -311,3 +311,23 @@ def spam_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spam or bot scores of unreviewed accounts from graph features and moderator labels."""
     from plexus.operators.learning import spam_scores
     return spam_scores(inputs.follows(spark, data_dir), inputs.accounts(spark, data_dir))
+
+
+def community_bridge_accounts(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The three members of every home group with the most links to other communities."""
+    return roles.bridge_accounts(inputs.follow_edges(spark, data_dir),
+                                 home_groups(spark, data_dir), k)
+
+
+COMMUNITY_BRIDGE_ACCOUNTS_SQL = f"""WITH {HOME_CTE},
+pc AS (SELECT nb.id, b.ckey AS nck, COUNT(*) AS kc FROM nb JOIN ck b ON b.id = nb.nbr
+       GROUP BY nb.id, b.ckey),
+sm AS (SELECT ck.id, ck.community, CAST(SUM(CASE WHEN pc.nck <> ck.ckey THEN kc ELSE 0 END)
+              AS BIGINT) AS external_links, CAST(SUM(kc) AS BIGINT) AS degree
+       FROM pc JOIN ck USING (id) GROUP BY ck.id, ck.community),
+rk AS (SELECT community AS group_id, id, external_links, degree,
+              ROW_NUMBER() OVER (PARTITION BY community ORDER BY external_links DESC, id)
+                AS position
+       FROM sm WHERE community IS NOT NULL AND external_links > 0)
+SELECT group_id, id, external_links, degree, CAST(position AS INTEGER) AS position
+FROM rk WHERE position <= 3"""

@@ -119,3 +119,22 @@ def approx_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_average_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean clustering estimated from half of the vertices and sampled wedges."""
     return approximate.clustering_estimate(inputs.follow_edges(spark, data_dir))
+
+
+def weekly_degree_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In, out and total degree of every account per calendar week (UTC) of follow time."""
+    follows = inputs.follows(spark, data_dir)
+    timed = (follows.where(F.col("source").isNotNull() & F.col("target").isNotNull()
+                           & F.col("created_at").isNotNull())
+             .select(F.col("source").alias("src"), F.col("target").alias("dst"), "created_at"))
+    return activity.weekly_degrees(timed)
+
+
+WEEKLY_DEGREE_WINDOWS_SQL = """WITH e AS (
+  SELECT source AS src, target AS dst,
+         CAST(date_trunc('week', CAST(timezone('UTC', created_at) AS DATE)) AS DATE) AS week
+  FROM follows WHERE source IS NOT NULL AND target IS NOT NULL AND created_at IS NOT NULL)
+SELECT id, week, CAST(SUM(i) AS BIGINT) AS in_degree, CAST(SUM(o) AS BIGINT) AS out_degree,
+       CAST(SUM(i) + SUM(o) AS BIGINT) AS degree
+FROM (SELECT src AS id, week, 0 AS i, 1 AS o FROM e UNION ALL SELECT dst, week, 1, 0 FROM e)
+GROUP BY id, week"""

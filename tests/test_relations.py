@@ -72,3 +72,15 @@ def test_clustering_estimate_within_tolerance(spark, request, folder):
     est = relations.approx_average_clustering(spark, d).first()[0]
     tol = 0.005 if exact < 0.1 else 0.05 * exact
     assert math.isclose(est, exact, abs_tol=tol), (est, exact)
+
+
+def test_weekly_degree_windows_match_sql(spark, sf001):
+    assert_matches_sql(relations.weekly_degree_windows(spark, sf001), sf001,
+                       relations.WEEKLY_DEGREE_WINDOWS_SQL)
+
+
+def test_community_bridge_accounts_match_sql(spark, sf001, odd_dir):
+    from plexus.plans import communities
+    for d in (sf001, odd_dir):
+        assert_matches_sql(communities.community_bridge_accounts(spark, d), d,
+                           communities.COMMUNITY_BRIDGE_ACCOUNTS_SQL)
