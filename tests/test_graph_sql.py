@@ -42,3 +42,13 @@ ODD_CASES = CASES[:9] + [CASES[10], CASES[15], CASES[19]]
 @pytest.mark.parametrize("query,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
+
+
+def test_large_edge_sample_uses_cut_off_and_matches_sql(spark, sf001):
+    sql = centrality.SAMPLE_EDGES_SQL.replace("LIMIT 100000", "LIMIT 20000")
+    assert_matches_sql(centrality.sample_edges(spark, sf001, n=20000), sf001, sql)
+
+
+def test_large_vertex_sample_uses_cut_off_and_matches_sql(spark, sf01):
+    sql = centrality.SAMPLE_VERTICES_SQL.replace("LIMIT 100000", "LIMIT 15000")
+    assert_matches_sql(centrality.sample_vertices(spark, sf01, n=15000), sf01, sql)
