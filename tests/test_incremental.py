@@ -78,3 +78,15 @@ def test_merge_is_idempotent_and_order_free(spark, sf0001, scratch_dir):
     assert version == 2
     expected = duck_rows(sf0001, incremental.DEGREE_BATCH_MERGE_SQL)
     assert_rows_equal([tuple(r) for r in store.table().collect()], expected)
+
+
+def test_daily_counts_admit_late_rows_across_batches(spark, sf001, scratch_dir):
+    staged = os.path.join(scratch_dir, "staged")
+    _land_batches(spark, sf001, staged, parts=8)
+    outputs = follows_stream.StreamOutputs(os.path.join(scratch_dir, "ck"),
+                                           os.path.join(scratch_dir, "updates"),
+                                           os.path.join(scratch_dir, "table"))
+    final = follows_stream.stream_daily_follows(spark, staged + "/*", outputs,
+                                                max_files_per_trigger=1)
+    assert len(os.listdir(outputs.updates)) >= 8
+    assert_matches_sql(final, sf001, incremental.WINDOWED_FOLLOW_COUNTS_SQL)
