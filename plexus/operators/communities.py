@@ -5,9 +5,10 @@
   (Raghavan, Albert and Kumara 2007, with a fixed tie-break).
 * ``modularity``: Q = sum_c L_c/m - (K_c/2m)^2 (Newman 2006).
 * ``louvain``: move vertices to raise modularity, contract communities into
-  vertices, repeat (Blondel et al. 2008), with parallel moves limited to a
-  seeded half of the vertices per round so that swaps cannot cycle, and the
-  best partition seen kept.
+  vertices, repeat (Blondel et al. 2008).  All vertices move at once, but
+  only towards smaller community labels in even rounds and larger ones in
+  odd rounds, so simultaneous moves cannot swap and cycle; the best
+  partition seen is kept.
 
 Every round is a handful of joins and aggregations keyed by vertex or by
 (vertex, community); no vertex's neighbourhood is ever gathered into one row.
@@ -103,7 +104,7 @@ def _weighted_modularity(links: DataFrame, assign: DataFrame, kv: DataFrame,
 
 
 def _move_round(nbrs: DataFrame, assign: DataFrame, kv: DataFrame, two_m: float,
-                seed: int, level: int, rnd: int) -> DataFrame:
+                rnd: int) -> DataFrame:
     """One parallel move step over ``nbrs`` ``(id, nbr, w)``; returns ``(id, c, moved)``.
 
     The score of moving vertex i into community C is ``2m * k_iC - k_i * K_C``
@@ -126,7 +127,10 @@ def _move_round(nbrs: DataFrame, assign: DataFrame, kv: DataFrame, two_m: float,
         F.min(F.when(F.col("cn") != F.col("c"),
                      F.struct((-F.col("score")).alias("neg"), F.col("cn").alias("cn"))))
         .alias("b"))
-    allowed = F.pmod(F.xxhash64(F.lit(seed), F.lit(level), F.lit(rnd), F.col("id")), F.lit(2)) == 0
+    # Moves go only towards smaller community labels in even rounds and larger
+    # ones in odd rounds, so two vertices can never swap into each other's
+    # communities in the same round.
+    allowed = (F.col("b.cn") < F.col("c")) if rnd % 2 == 0 else (F.col("b.cn") > F.col("c"))
     own = F.coalesce(F.col("own_score"), -F.col("k") * F.col("own_rest"))
     move = allowed & F.col("b").isNotNull() & ((-F.col("b.neg")) > own)
     return (me.join(scored, "id", "left")
@@ -135,7 +139,7 @@ def _move_round(nbrs: DataFrame, assign: DataFrame, kv: DataFrame, two_m: float,
 
 
 def louvain(spark: SparkSession, edges: DataFrame, max_levels: int = 3, max_rounds: int = 6,
-            seed: int = 0, min_gain: float = 1e-5) -> DataFrame:
+            min_gain: float = 1e-5) -> DataFrame:
     """``(id, community)`` from multi-level modularity optimisation on the simple graph.
 
     Communities are labelled by their smallest member id.
@@ -166,7 +170,7 @@ def louvain(spark: SparkSession, edges: DataFrame, max_levels: int = 3, max_roun
         best_q = _weighted_modularity(links, assign, kv, two_m)
         start_q, best = best_q, assign
         for rnd in range(max_rounds):
-            nxt = writer.pin(_move_round(nbrs, assign, kv, two_m, seed, level, rnd))
+            nxt = writer.pin(_move_round(nbrs, assign, kv, two_m, rnd))
             assign = nxt.select("id", "c")
             q = _weighted_modularity(links, assign, kv, two_m)
             gained = q - best_q
