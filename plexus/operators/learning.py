@@ -44,10 +44,10 @@ def account_features(follows: DataFrame, accounts: DataFrame) -> DataFrame:
                                          F.col("target").alias("dst")))
            .groupBy(F.col("src").alias("user_id"))
            .agg(F.count("*").alias("out_pairs"), F.count_if("mutual").alias("mutual")))
-    reference = follows.agg(F.max("ingested_at").alias("ref"))
+    as_of = follows.agg(F.max("ingested_at").alias("as_of"))
     base = accounts.select("user_id", "spam_label", "joined_at", "state")
     joined = (base.join(out, "user_id", "left").join(inn, "user_id", "left")
-              .join(rel, "user_id", "left").join(F.broadcast(reference)))
+              .join(rel, "user_id", "left").join(F.broadcast(as_of)))
 
     def z(c: str):
         return F.coalesce(F.col(c), F.lit(0)).cast("double")
@@ -62,7 +62,7 @@ def account_features(follows: DataFrame, accounts: DataFrame) -> DataFrame:
         .alias("repeat_share"),
         F.when(z("out_rows") > 0, z("auto_rows") / z("out_rows")).otherwise(0.0)
         .alias("automated_share"),
-        F.coalesce(F.datediff(F.col("ref"), F.col("joined_at")), F.lit(0)).cast("double")
+        F.coalesce(F.datediff(F.col("as_of"), F.col("joined_at")), F.lit(0)).cast("double")
         .alias("age_days"),
         (F.col("state") != "active").cast("double").alias("inactive"))
 
