@@ -130,14 +130,16 @@ def line_chunks(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Tag each dump line with its chunk number in (file_name, line_no) order.
 
     A line's position is its file's offset plus its line number; the offsets
-    come from a window over the per-file table (one row per file, broadcast
-    back), so no window ever spans the lines themselves.
+    come from a window over the per-file table (one row per file), so no
+    window ever spans the lines themselves.  The file count grows with the
+    dump, so Spark chooses between broadcasting the offsets and a shuffle
+    join from their actual size.
     """
     files = lines.groupBy("file_name").agg(F.max("line_no").alias("_lines"))
     offsets = files.select("file_name", F.coalesce(F.sum("_lines").over(
         Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_offset"))
-    return (lines.join(F.broadcast(offsets), "file_name")
+    return (lines.join(offsets, "file_name")
             .withColumn("batch_id", F.floor((F.col("_offset") + F.col("line_no") - 1)
                                             / F.lit(chunk_lines)).cast("bigint"))
             .drop("_offset"))

@@ -73,6 +73,8 @@ class VersionedStore:
         """Merge every batch of ``rows`` (which carry ``batch_id``) not applied yet."""
         version = self.current_version()
         applied = self.applied_batches()
+        # The ledger holds one row per load batch ever applied (a few per day),
+        # small enough to broadcast against the incoming rows.
         pending = rows.join(F.broadcast(applied), "batch_id", "left_anti")
         new_ids = pending.select("batch_id").distinct()
         if new_ids.limit(1).count() == 0:
