@@ -5,7 +5,9 @@ Spark alone has no MERGE into Parquet, so the store keeps whole versions:
     store/table/version=V/   the merged table after version V
     store/ledger/version=V/  every batch id applied up to version V
 
-``apply`` reads the current version (the largest in the ledger), drops
+``apply`` reads the current version (the largest whose ledger folder holds
+Spark's ``_SUCCESS`` marker, so a version interrupted while committing is
+never trusted), drops
 incoming batches the ledger already lists, aggregates the rest per key,
 full-outer-joins that onto the table, and writes version V+1 -- the table
 first, the ledger last.  A run that dies before the ledger is written leaves
@@ -27,6 +29,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plexus.operators.iterate import path_exists
+
 
 @dataclass(frozen=True)
 class MergeSpec:
@@ -53,8 +57,12 @@ class VersionedStore:
         ledger = self._ledger()
         if ledger is None:
             return 0
-        v = ledger.agg(F.max("version")).first()[0]
-        return int(v or 0)
+        versions = sorted((r["version"] for r in ledger.select("version").distinct().collect()),
+                          reverse=True)
+        for v in versions:
+            if path_exists(self.spark, f"{self.root}/ledger/version={v}/_SUCCESS"):
+                return int(v)
+        return 0
 
     def applied_batches(self) -> DataFrame:
         v = self.current_version()

@@ -90,3 +90,19 @@ def test_daily_counts_admit_late_rows_across_batches(spark, sf001, scratch_dir):
                                                 max_files_per_trigger=1)
     assert len(os.listdir(outputs.updates)) >= 8
     assert_matches_sql(final, sf001, incremental.WINDOWED_FOLLOW_COUNTS_SQL)
+
+
+def test_uncommitted_version_is_ignored(spark, sf0001, scratch_dir):
+    follows = inputs.follows(spark, sf0001)
+    root = os.path.join(scratch_dir, "store")
+    store = upserts.VersionedStore(spark, root, upserts.edge_merge_spec())
+    store.apply(follows.where(F.col("batch_id") < 10))
+    assert store.current_version() == 1
+    # A later version whose commit never finished: files present, no success marker.
+    ledger = os.path.join(root, "ledger", "version=2")
+    store.applied_batches().write.parquet(ledger)
+    os.remove(os.path.join(ledger, "_SUCCESS"))
+    assert store.current_version() == 1
+    final = store.apply(follows)
+    assert store.current_version() == 2
+    assert_matches_sql(final, sf0001, incremental.INCREMENTAL_EDGE_MERGE_SQL)
