@@ -31,3 +31,12 @@ def test_spectral_partition_has_positive_modularity(spark, sf001):
     found = community_queries.spectral_communities(spark, sf001)
     assert found.count() == e.select(F.explode(F.array("src", "dst"))).distinct().count()
     assert communities.modularity(e, found).first()["modularity"] > 0.05
+
+
+def test_detected_influencer_roles_use_detected_communities(spark, sf0001):
+    top = community_queries.detected_influencer_roles(spark, sf0001)
+    rows = top.collect()
+    assert [r["position"] for r in rows if r["position"]] and len(rows) == 10
+    assert {r["kind"] for r in rows} <= {"leader", "bridge", "member"}
+    expected = {r["id"] for r in community_queries.influencer_roles(spark, sf0001).collect()}
+    assert {r["id"] for r in rows} == expected
