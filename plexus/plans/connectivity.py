@@ -17,7 +17,7 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.connected_components(spark, inputs.follow_edges(spark, data_dir))
 
 
-def _components_sql(edges_cte: str, vertices_sql: str) -> str:
+def components_sql(edges_cte: str, vertices_sql: str) -> str:
     """Smallest reachable id per vertex by a keyed recursive CTE (a test of the Spark loop)."""
     return f"""WITH RECURSIVE {edges_cte},
 v AS ({vertices_sql}),
@@ -35,7 +35,7 @@ lab(id, comp) USING KEY (id) AS (
 SELECT id, comp AS component FROM lab"""
 
 
-CONNECTED_COMPONENTS_SQL = _components_sql(
+CONNECTED_COMPONENTS_SQL = components_sql(
     FOLLOW_EDGES_CTE, "SELECT src AS id FROM e UNION SELECT dst FROM e")
 
 
@@ -63,12 +63,12 @@ def sampled_component_count(spark: SparkSession, data_dir: str, n: int = SAMPLE_
     return sampled_components(spark, inputs.follow_edges(spark, data_dir), n, seed)
 
 
-def _components_count_sql(sampled_cte: str) -> str:
+def components_count_sql(sampled_cte: str) -> str:
     return f"""SELECT COUNT(*) AS sample_size, COUNT(DISTINCT component) AS num_components
-FROM ({_components_sql(sampled_cte, "SELECT id FROM smp")}) x"""
+FROM ({components_sql(sampled_cte, "SELECT id FROM smp")}) x"""
 
 
-SAMPLED_COMPONENT_COUNT_SQL = _components_count_sql(SAMPLED_SUBGRAPH_CTE)
+SAMPLED_COMPONENT_COUNT_SQL = components_count_sql(SAMPLED_SUBGRAPH_CTE)
 
 
 def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

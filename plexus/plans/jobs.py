@@ -18,10 +18,10 @@ from plexus.operators.pagerank import pagerank
 from plexus.operators.ranking import top_k
 from plexus.operators.triangles import average_clustering
 from plexus.plans import inputs
-from plexus.plans.centrality import (SAMPLE_SIZE, SEED, _pagerank_sql, sampled_edge_pagerank,
+from plexus.plans.centrality import (SAMPLE_SIZE, SEED, pagerank_sql, sampled_edge_pagerank,
                                      sampled_subgraph_cte, sampled_vertex_pagerank)
 from plexus.plans.clustering import AVERAGE_CLUSTERING_SQL
-from plexus.plans.connectivity import COMPONENT_COUNT_SQL, _components_count_sql, \
+from plexus.plans.connectivity import COMPONENT_COUNT_SQL, components_count_sql, \
     sampled_components
 from plexus.plans.degrees import DEGREES_CTE, VERTEX_DEGREES_SQL
 from plexus.plans.loading import TEXT_EDGES_CTE
@@ -203,9 +203,9 @@ st AS (SELECT COUNT(*) AS num_nodes, CAST(COALESCE(SUM(out_degree), 0) AS BIGINT
 SELECT num_nodes, num_edges,
   CASE WHEN num_nodes > 1 THEN 2.0 * num_edges / (CAST(num_nodes AS DOUBLE) * (num_nodes - 1.0))
        ELSE 0.0 END AS density,
-  (SELECT sample_size FROM ({_components_count_sql(_TEXT_SAMPLE)}) a) AS sample_size,
-  (SELECT num_components FROM ({_components_count_sql(_TEXT_SAMPLE)}) b) AS sampled_components,
-  (SELECT COALESCE(SUM(pagerank), 0.0) FROM ({_pagerank_sql(_TEXT_SAMPLE, "SELECT id FROM smp", 5,
+  (SELECT sample_size FROM ({components_count_sql(_TEXT_SAMPLE)}) a) AS sample_size,
+  (SELECT num_components FROM ({components_count_sql(_TEXT_SAMPLE)}) b) AS sampled_components,
+  (SELECT COALESCE(SUM(pagerank), 0.0) FROM ({pagerank_sql(_TEXT_SAMPLE, "SELECT id FROM smp", 5,
                                                           "1.0 / n", "0.15 / n", False)}) c)
     AS sampled_rank_sum
 FROM st"""
