@@ -30,6 +30,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return StateWriter(df.sparkSession, label).pin(df)
 
 
+#: Stands for a null ``doc_id`` in join keys.
+NO_ID = -(1 << 63)
+
+
+def id_key() -> Column:
+    """``doc_id`` as a join key that is never null."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+
+
 def text_key(text: str = "text") -> Column:
     """Tells apart different texts that share one ``doc_id``; null counts as empty."""
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))

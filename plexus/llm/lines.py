@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plexus.llm.documents import SPACES, read_documents, stored, text_key
+from plexus.llm.documents import SPACES, id_key, read_documents, stored, text_key
 
 MIN_LINE_CHARS = 10
 BATCHES = 4
@@ -91,7 +91,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_LINE_CHARS,
     places = stored(line_places(docs, min_chars), "line-places")
     owners = stored(line_owners(places, batches), "line-owners")
     lost = (places.join(owners, HASH).where(~F.col("doc_id").eqNullSafe(F.col("owner")))
-            .groupBy(F.coalesce("doc_id", F.lit(-1)).alias("_doc"), F.col("text_key").alias("_text"))
+            .groupBy(id_key().alias("_doc"), F.col("text_key").alias("_text"))
             .agg(F.collect_set("place").alias("_lost")))
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")
@@ -104,7 +104,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_LINE_CHARS,
             rows.append((kept, len(lines), len(gone)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    keyed = docs.withColumns({"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "_text": text_key()})
+    keyed = docs.withColumns({"_doc": id_key(), "_text": text_key()})
     cleaned = keyed.join(lost, ["_doc", "_text"], "left").withColumn("_new", without("text", "_lost"))
     new = {"text": F.col("_new.text"), "n_lines": F.col("_new.n_lines"), "n_dropped": F.col("_new.n_dropped")}
     if "n_chars" in docs.columns:
