@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plexus.llm.documents import read_documents, stored
@@ -31,10 +31,10 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 #: Shingle counts are kept in this many slots, a fixed quarter of a million numbers.
 SLOTS = 1 << 18
-#: Bits of the sketch from which a lower bound of the difference of two sets is read.
+#: Least size of the bit sketch from which a lower bound of the difference of two sets is read.
 SKETCH_BITS = 1024
 
-_SPREAD = 0x9E3779B97F4A7C15
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -75,8 +75,23 @@ def common_slots(docs: DataFrame) -> np.ndarray:
     return levels
 
 
+def bit_sketch(hashes: np.ndarray) -> bytes:
+    """The parity of the set in each of at least two slots per member; a power of two of slots."""
+    slots = max(SKETCH_BITS, 1 << (2 * len(hashes)).bit_length())
+    parity = np.bincount((mix(hashes) % np.uint64(slots)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(parity.astype(np.uint8)).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """At least so many members are in one of two sets only; the larger sketch is folded first."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def signatures(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """``(doc_id, n, s1, s2, prefix, sketch)``: size, identity, prefix and bit sketch of each set."""
+    """Size, identity (``s1, s2``), prefix with its hash, and bit sketch of each document's set."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = batch["doc_id"].astype("Int64").array
@@ -89,36 +104,38 @@ def signatures(docs: DataFrame, levels: np.ndarray) -> DataFrame:
                     common = levels[(own % np.uint64(SLOTS)).astype(np.int64)]
                     size = n - -(-PERCENT * n // 100) + 1 if n else 0
                     prefix = own[np.argsort(common, kind="stable")[:size]]
-                    bits = np.bincount((mix(own) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
-                    rows.append((n, *(int(x) for x in (mix(own).sum().astype(np.int64), mix(own ^ np.uint64(_SPREAD)).sum().astype(np.int64))),
-                                 prefix.astype(np.int64), np.packbits(bits.astype(np.uint8)).view(np.int64)))
-                frame = pd.DataFrame(rows, columns=["n", "s1", "s2", "prefix", "sketch"])
+                    rows.append((n, *(mix(x).sum().astype(np.int64) for x in (own, own ^ _SPREAD, prefix)),
+                                 prefix.astype(np.int64), bit_sketch(own)))
+                frame = pd.DataFrame(rows, columns=["n", "s1", "s2", "p", "prefix", "sketch"])
                 frame.insert(0, "doc_id", ids[at:at + len(texts)])
                 yield frame
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        sign, "doc_id long, n int, s1 long, s2 long, prefix array<long>, sketch array<long>")
+        sign, "doc_id long, n int, s1 long, s2 long, p long, prefix array<long>, sketch binary")
 
 
 def _sizes_fit(a: Column, b: Column) -> Column:
     return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` that are links.
 
-    Sizes and bit sketches, which never rule out a link, leave few pairs; those are
-    decided by the shingles of both texts.
+    Bit sketches, which never rule out a link, leave few pairs; those are decided
+    by the shingles of both texts.
     """
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("set").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+        return signed.select(F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+
+    def sift(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            total = (100 - PERCENT) * (batch["n_a"] + batch["n_b"])
+            keep = [(100 + PERCENT) * least_difference(x, y) <= most
+                    for x, y, most in zip(batch["sketch_a"], batch["sketch_b"], total)]
+            yield batch.loc[keep, ["a", "b"]]
 
-    differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
-                            lambda total, x: total + x)
     likely = stored(pairs.where("a <> b").join(side("a"), "a").join(side("b"), "b")
-                    .where(_sizes_fit(F.col("n_a"), F.col("n_b")))
-                    .where((100 + PERCENT) * differing <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b")))
-                    .select("a", "b"), "likely-pairs")
+                    .where(_sizes_fit(F.col("n_a"), F.col("n_b"))).mapInPandas(sift, "a long, b long"), "likely-pairs")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -135,16 +152,22 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     return likely.join(text("a"), "a").join(text("b"), "b").mapInPandas(verify, "a long, b long")
 
 
+def open_postings(heads: DataFrame) -> DataFrame:
+    """``(shingle, group, n, place)`` for each prefix shingle that more than one set has."""
+    postings = heads.select(F.col("doc_id").alias("group"), "n", "sets", F.posexplode("prefix").alias("place", "shingle"))
+    of_shingle = F.sum("sets").over(Window.partitionBy("shingle"))
+    return postings.withColumn("sets", of_shingle).where("sets > 1").drop("sets")
+
+
 def _pairs_with_leaders(postings: DataFrame, groups: DataFrame) -> DataFrame:
     """Every set with the leader of each of its prefix shingles, among groups of similar size."""
     band = F.floor(F.log(F.col("n").cast("double")) / -np.log(PERCENT / 100)).alias("band")
     banded = postings.select("shingle", "group", band)
-    leaders = stored(banded.groupBy("shingle", "band").agg(F.min("group").alias("leader"), F.max("group").alias("last"))
-                     .where("leader < last").drop("last"), "prefix-leaders")
-    led = banded.join(leaders, ["shingle", "band"]).select("group", "leader").distinct()
-    own = groups.select("group", F.col("group").alias("leader")).distinct()
+    leaders = stored(banded.groupBy("shingle", "band").agg(F.min("group").alias("leader")), "prefix-leaders")
+    led = banded.join(leaders, ["shingle", "band"]).select("group", "leader")
+    own = groups.select("group", F.col("group").alias("leader"))
     return (led.unionByName(own).distinct().join(groups.select("group", "set"), "group")
-            .select(F.col("set").alias("a"), F.col("leader").alias("b")))
+            .select(F.col("set").alias("a"), F.col("leader").alias("b")).where("a <> b"))
 
 
 def _pairs_across_components(postings: DataFrame, groups: DataFrame, components: DataFrame) -> DataFrame:
@@ -157,12 +180,12 @@ def _pairs_across_components(postings: DataFrame, groups: DataFrame, components:
                      .withColumn("component", F.coalesce("component", "set")), "group-members")
     units = members.select("group", "component").distinct()
     split = stored(postings.join(units, "group"), "component-postings")
-    mixed = stored(split.groupBy("shingle", "component").agg(F.count("*").alias("n"))
-                   .groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("main"),
+    mixed = stored(split.groupBy("shingle", "component").agg(F.count("*").alias("units"))
+                   .groupBy("shingle").agg(F.max(F.struct("units", "component"))["component"].alias("main"),
                                            F.count("*").alias("components"))
                    .where("components > 1").drop("components"), "mixed-shingles")
-    open_postings = stored(split.join(mixed, "shingle"), "open-postings")
-    x, y = open_postings.where("component <> main").alias("x"), open_postings.alias("y")
+    meeting = stored(split.join(mixed, "shingle"), "meeting-postings")
+    x, y = meeting.where("component <> main").alias("x"), meeting.alias("y")
     rest = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
     pairs = (x.join(y, F.col("x.shingle") == F.col("y.shingle"))
              .where((F.col("x.component") < F.col("y.component"))
@@ -193,22 +216,19 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
         texts = stored(texts.where("doc_id is not null").groupBy("doc_id").agg(F.min("text").alias("text")), "one-text")
         linked = stored(signatures(texts, common_slots(texts)), "shingle-signatures").where("n > 0")
 
-    same = stored(linked.groupBy("s1", "s2", "n").agg(F.min("doc_id").alias("set")), "equal-sets")
-    sets = stored(linked.join(same.select(F.col("set").alias("doc_id")), "doc_id", "left_semi")
-                  .select(F.col("doc_id").alias("set"), "n", "prefix", "sketch"), "distinct-sets")
-    prefix = [F.col("n"), F.xxhash64("prefix").alias("p1"), F.xxhash64(F.lit(1), "prefix").alias("p2")]
-    keyed = sets.select("set", *prefix)
-    groups = stored(keyed.join(keyed.groupBy("n", "p1", "p2").agg(F.min("set").alias("group")), ["n", "p1", "p2"])
-                    .select("group", "set"), "prefix-groups")
-    heads = sets.join(groups.where("group = set").select("set"), "set", "left_semi")
-    postings = heads.select(F.col("set").alias("group"), "n", F.posexplode("prefix").alias("place", "shingle"))
-
-    links = stored(verified(_pairs_with_leaders(postings, groups), sets, texts), "links")
+    # One document stands for each set, and one set for each group of equal size and prefix.
+    same = stored(linked.groupBy("n", "p", "s1", "s2").agg(F.min("doc_id").alias("set")), "equal-sets")
+    groups = stored(same.select("n", "p", "set").join(
+        same.groupBy("n", "p").agg(F.min("set").alias("group")), ["n", "p"]).select("group", "set"), "prefix-groups")
+    sizes = groups.groupBy(F.col("group").alias("doc_id")).agg(F.count("*").alias("sets"))
+    postings = stored(open_postings(linked.select("doc_id", "n", "prefix").join(sizes, "doc_id")), "open-postings")
+
+    links = stored(verified(_pairs_with_leaders(postings, groups), linked, texts), "links")
     components = stored(_components(spark, links), "components")
-    more = stored(verified(_pairs_across_components(postings, groups, components), sets, texts), "more-links")
+    more = stored(verified(_pairs_across_components(postings, groups, components), linked, texts), "more-links")
     if not more.isEmpty():
         components = stored(_components(spark, links.unionByName(more)), "components")
-    of_doc = (linked.select("doc_id", "s1", "s2", "n").join(same, ["s1", "s2", "n"])
+    of_doc = (linked.select("doc_id", "s1", "s2", "p", "n").join(same, ["n", "p", "s1", "s2"])
               .join(components.withColumnRenamed("id", "set"), "set", "left")
               .select("doc_id", F.coalesce("component", "set").alias("component_id")))
     return (signed.select("doc_id", F.col("n").cast("long").alias("n_shingles")).join(of_doc, "doc_id", "left")

@@ -76,3 +76,15 @@ def test_empty_repeated_and_null_ids(spark):
     got = link_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(str((r.doc_id, r.component_id)) for r in got) == ["(1, 1)", "(2, 1)", "(2, 1)", "(2, 1)",
                                                                     "(None, None)", "(None, None)"]
+
+
+def test_sketch_never_overstates_the_difference():
+    import numpy as np
+
+    from plexus.llm.near_copies import bit_sketch, least_difference
+    rng = np.random.default_rng(1)
+    for size, other in ((5, 5), (600, 500), (3000, 200)):
+        x, y = (rng.integers(0, 1 << 60, n, dtype=np.uint64) for n in (size, other))
+        x = np.unique(np.concatenate((x, y[:other // 2])))
+        true = len(np.setxor1d(x, y))
+        assert 0 < least_difference(bit_sketch(x), bit_sketch(np.unique(y))) <= true
