@@ -24,7 +24,7 @@ from plexus.llm.documents import read_documents
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
 #: Most words whose counts a worker remembers; beyond it the memory starts anew.
-MAX_WORDS = 500_000
+MAX_WORDS = 250_000
 
 
 class UnigramCounts:

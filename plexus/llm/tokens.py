@@ -26,7 +26,7 @@ _OTHER = re.compile("[^\x00-\x1b\x20-\x84\x86-ɏ‐-‧€]")
 class Remembered(dict):
     """Results of ``compute`` by argument; keeps those of recent use, in bounded memory."""
 
-    def __init__(self, compute: Callable, most: int = 350_000):
+    def __init__(self, compute: Callable, most: int = 220_000):
         super().__init__()
         self.compute, self.most, self.older = compute, most, {}
 

@@ -99,7 +99,7 @@ def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def text_blocks(texts: Sequence[str | None], most: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
+def text_blocks(texts: Sequence[str | None], most: int = 1 << 18) -> Iterator[tuple[int, list[bytes]]]:
     """Encoded texts in blocks of about ``most`` bytes, each with its first position; null is empty."""
     at, block, size = 0, [], 0
     for i, text in enumerate(texts):
