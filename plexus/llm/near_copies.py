@@ -66,7 +66,8 @@ def common_slots(docs: DataFrame) -> np.ndarray:
         slot = np.flatnonzero(total)
         yield pd.DataFrame({"slot": slot, "n": total[slot]})
 
-    counts = docs.select("text").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    counts = stored(docs.select("text").mapInPandas(count, "slot int, n long")
+                    .groupBy("slot").agg(F.sum("n").alias("n")), "shingle-slots")
     mean = F.lit(2.0) * F.greatest(F.lit(1.0), F.lit(counts.agg(F.sum("n") / SLOTS).first()[0] or 0.0))
     high = counts.where(F.col("n") > mean).select("slot", F.ceil(F.log2(F.col("n") / mean)).alias("level"))
     levels = np.zeros(SLOTS, np.uint8)

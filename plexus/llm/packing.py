@@ -115,11 +115,11 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKE
     step = 4 * capacity
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = packed_tokenizer(definition).encode
+        tokenizer = packed_tokenizer(definition)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text or "") + end
+                ids = tokenizer.encode(text or "") + end
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at:at + step]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part),
@@ -127,6 +127,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKE
             frame = pd.DataFrame(rows, columns=names)
             frame["doc_id"] = frame["doc_id"].astype("Int64")
             yield frame
+        tokenizer.forget()
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if keep_ids else [])]
     schema = ("doc_id long, piece int, start long, length long, ids_crc32 long"

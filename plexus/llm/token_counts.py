@@ -99,6 +99,7 @@ def count_tokens(docs: DataFrame, pieces: tuple[str, ...]) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
                                 "n_words": list(map(len, words)), "n_tokens": counts},
                                columns=["doc_id", "n_words", "n_tokens"])
+        _unigram_counts(pieces).counts.clear()
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text"))
             .mapInPandas(counted, "doc_id long, n_words long, n_tokens long"))

@@ -83,6 +83,12 @@ class PackedTokenizer:
         lowered = unicodedata.normalize("NFC", word.decode()).lower()
         return b"".join(map(self.pieces.__getitem__, self.pattern.findall(lowered)))
 
+    def forget(self) -> None:
+        """Give back the memory of a finished partition."""
+        for known in (self.words, self.pieces):
+            known.clear()
+            known.older = {}
+
     def encode(self, text: str) -> bytes:
         if self.pattern is None or _OTHER.search(text):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
