@@ -1,9 +1,9 @@
 """Document fingerprints by one-permutation MinHash with optimal densification.
 
 Each run of five words is hashed once.  The leading bits of the hash choose one of
-128 bins, and a bin keeps its smallest hash.  An empty bin borrows from the filled
-bin that comes first in a random order of its own, which two texts share, so that
-borrowed bins agree as often as filled ones.  Only the lowest 8 bits of each bin are
+128 bins, and a bin keeps its smallest hash.  An empty bin borrows from the first
+filled bin in a random order of its own, which two texts share, so that borrowed bins
+agree as often as filled ones.  Only the lowest 8 bits of each bin are
 stored; the share of bins that agree by chance is taken off the likeness.
 """
 
@@ -19,6 +19,8 @@ SHINGLE_WORDS = 5
 BIN_BITS = 7
 BINS = 1 << BIN_BITS
 KEPT_BITS = 8
+#: Bins that an empty bin tries in its own random order before it looks at all filled ones.
+PROBES = 8
 
 
 def _bin(value: Column) -> Column:
@@ -42,14 +44,21 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
               .otherwise(F.array(F.xxhash64(words))))
     first_of_bin = F.filter(ordered, lambda h, i: (i == 0) | (_bin(h) != _bin(F.get(ordered, i - 1))))
 
+    def value_of(b: Column) -> Column:
+        return F.try_element_at(F.col(f"_{name}_map"), b)
+
+    def probed(empty: Column, attempt: int) -> Column:
+        return value_of(F.pmod(F.xxhash64(empty, F.lit(attempt)), F.lit(BINS)) - half)
+
     def borrowed(empty: Column) -> Column:
+        """For texts with few filled bins, which the probes miss: the first in order among those."""
         ranked = F.transform(least, lambda h: F.struct(F.xxhash64(empty, _bin(h)).alias("rank"), h.alias("hash")))
         return F.array_min(ranked)["hash"]
 
     by_bin = F.map_from_arrays(F.transform(least, _bin), least)
     half = BINS // 2
     filled = F.transform(F.sequence(F.lit(-half).cast("long"), F.lit(half - 1).cast("long")),
-                         lambda b: F.coalesce(F.try_element_at(F.col(f"_{name}_map"), b), borrowed(b)))
+                         lambda b: F.coalesce(value_of(b), *[probed(b, i) for i in range(PROBES)], borrowed(b)))
     digits = F.transform(bins, lambda h: F.lpad(F.hex(h.bitwiseAND(F.lit((1 << KEPT_BITS) - 1))), 2, "0"))
     return (df.withColumn(steps[0], F.split(trimmed, f"[{SPACES}]+"))
             .withColumn(steps[1], F.sort_array(hashes))
