@@ -57,11 +57,10 @@ def top_followed(edges: DataFrame, report_share: float = 0.0075, nominate_share:
         return edges.sparkSession.createDataFrame(
             [], f"id {edges.schema['dst'].dataType.simpleString()}, in_degree_estimate bigint")
     fraction = min(1.0, sample_rows / total)
-    sample = edges if fraction >= 1.0 else edges.where(F.rand(seed) < fraction)
-    nominated = (in_degrees(sample)
-                 .where(F.col("in_degree") >= F.lit(nominate_share * total * fraction))
-                 .select("id"))
-    candidates = nominated.limit(int(1 / nominate_share) + 1)
+    sample = edges.where(F.rand(seed) < fraction)
+    candidates = (in_degrees(sample)
+                  .where(F.col("in_degree") >= F.lit(nominate_share * total * fraction))
+                  .select("id"))
     exact = in_degrees(edges.join(F.broadcast(candidates.withColumnRenamed("id", "dst")),
                                   "dst", "left_semi"))
     return (exact.where(F.col("in_degree") >= F.lit(report_share * total))

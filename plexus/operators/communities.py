@@ -138,11 +138,11 @@ def _move_round(nbrs: DataFrame, assign: DataFrame, kv: DataFrame, two_m: float,
                     move.alias("moved")))
 
 
-def louvain(spark: SparkSession, edges: DataFrame, max_levels: int = 3, max_rounds: int = 6,
-            min_gain: float = 1e-5) -> DataFrame:
+def louvain(spark: SparkSession, edges: DataFrame, min_gain: float = 1e-5) -> DataFrame:
     """``(id, community)`` from multi-level modularity optimisation on the simple graph.
 
-    Communities are labelled by their smallest member id.
+    Levels go on until contracting communities gains nothing more.  Communities are
+    labelled by their smallest member id.
     """
     writer = StateWriter(spark, "louvain")
     simple = simple_edges(edges)
@@ -150,7 +150,7 @@ def louvain(spark: SparkSession, edges: DataFrame, max_levels: int = 3, max_roun
     links = writer.pin(simple.select(F.col("lo").alias("u"), F.col("hi").alias("v"),
                                      F.lit(1.0).alias("w")))
     membership = writer.pin(v.select("id", F.col("id").alias("node")))
-    for level in range(max_levels):
+    while True:
         kv = writer.pin(
             links.select(F.explode(F.array(
                 F.struct(F.col("u").alias("id"), F.col("w").alias("w")),
@@ -169,15 +169,17 @@ def louvain(spark: SparkSession, edges: DataFrame, max_levels: int = 3, max_roun
         assign = writer.pin(kv.select("id", F.col("id").alias("c")))
         best_q = _weighted_modularity(links, assign, kv, two_m)
         start_q, best = best_q, assign
-        for rnd in range(max_rounds):
+        rnd = idle = 0
+        while idle < 2:
             nxt = writer.pin(_move_round(nbrs, assign, kv, two_m, rnd))
             assign = nxt.select("id", "c")
             q = _weighted_modularity(links, assign, kv, two_m)
             gained = q - best_q
             if gained > 1e-12:
                 best_q, best = q, assign
-            if gained < min_gain:
-                break
+            # Rounds alternate between two directions; a level ends when neither gains.
+            idle = idle + 1 if gained < min_gain else 0
+            rnd += 1
         if best_q <= start_q + 1e-12:
             break
         # Contract: each community becomes a vertex; pair weights add up.

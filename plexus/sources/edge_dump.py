@@ -31,25 +31,27 @@ def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_edge_list(spark: SparkSession, path: str, comment: str | None = "#") -> DataFrame:
     """Scan text files (any Hadoop path) into ``(src, dst)`` string edges.
 
-    Lines keep their bytes; ``comment=None`` turns the comment filter off.
+    Lines keep their bytes; lines that start with ``comment`` are left out, and
+    ``comment=None`` turns that off.
     """
     lines = (spark.read.text(path)
              .select(F.input_file_name().alias("file_name"),
                      F.col("value").cast("binary").alias("raw")))
-    classified = _classify(lines, comment_filter=comment is not None)
+    classified = _classify(lines, comment)
     return classified.where(F.col("reason").isNull()).select("src", "dst")
 
 
-def _classify(lines: DataFrame, comment_filter: bool = True) -> DataFrame:
+def _classify(lines: DataFrame, comment: str | None = "#") -> DataFrame:
     """Attach tokens, ``src``/``dst`` and the rejection ``reason`` (null when accepted)."""
     raw = F.col("raw")
     tokens = line_tokens(utf8_text(raw))
     ok_utf8 = valid_utf8(raw)
     n_tokens = F.size(tokens)
     reason = F.when(~ok_utf8, F.lit("invalid_utf8"))
-    if comment_filter:
+    if comment:
+        mark = comment.encode()
         reason = (reason.when(is_empty_bytes(raw), F.lit("empty"))
-                  .when(first_byte_is_hash(raw), F.lit("comment")))
+                  .when(F.substring(raw, 1, len(mark)) == F.lit(mark), F.lit("comment")))
     reason = reason.when(n_tokens != 2, F.lit("token_count"))
     return (lines
             .withColumn("_tokens", F.when(ok_utf8, tokens))
@@ -69,7 +71,7 @@ def drop_comment_lines(lines: DataFrame) -> DataFrame:
 
 def parse_edge_lines(lines: DataFrame) -> DataFrame:
     """Two-token lines as edges with no comment filter (``# two`` becomes an edge)."""
-    return (_classify(lines, comment_filter=False)
+    return (_classify(lines, comment=None)
             .where(F.col("reason").isNull())
             .select("file_name", "line_no", "src", "dst"))
 

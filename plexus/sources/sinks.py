@@ -45,12 +45,10 @@ def publish_metrics(spark: SparkSession, rows: DataFrame, root: str) -> DataFram
 
     Only the partitions present in ``rows`` are replaced.
     """
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (rows.select("metric", "value", "experiment", "dataset")
-         .coalesce(1)
-         .write.mode("overwrite").partitionBy("experiment", "dataset").parquet(root))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.parquet(root).select("experiment", "dataset", "metric", "value")
+    (rows.select("metric", "value", "experiment", "dataset")
+     .coalesce(1)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("experiment", "dataset").parquet(root))
+    # With a schema, labels such as "007" or "2026-01-01" stay the text they are.
+    return (spark.read.schema("metric string, value double, experiment string, dataset string")
+            .parquet(root).select("experiment", "dataset", "metric", "value"))

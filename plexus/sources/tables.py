@@ -72,7 +72,9 @@ def read_edge_csv(spark: SparkSession, path: str, src: str = "source", dst: str
     ``None`` they stay text, so ``007`` and ``7`` remain different ids.
     Rows with a missing end are dropped.
     """
-    df = (spark.read.option("header", True).option("sep", sep).csv(path)
+    # Quoted fields may hold line breaks, delimiters and doubled quotes.
+    df = (spark.read.option("header", True).option("sep", sep).option("multiLine", True)
+          .option("escape", '"').csv(path)
           .select(F.col(src).alias("src"), F.col(dst).alias("dst")))
     if id_type is not None:
         df = df.select(F.col("src").cast(id_type).alias("src"),

@@ -58,3 +58,18 @@ def test_write_table_partitions(spark, scratch_dir):
     path = sinks.write_table(df, os.path.join(scratch_dir, "t"), partition_by=["k"])
     assert sorted(os.listdir(path))[-2:] == ["k=a", "k=b"]
     assert spark.read.parquet(path).where(F.col("k") == "b").first()["x"] == 2
+
+
+def test_published_labels_stay_text(spark, scratch_dir):
+    from plexus.sources.sinks import metrics_long_form, publish_metrics
+    summary = spark.createDataFrame([(1.0,)], "density double")
+    for label in ("007", "2026-01-01"):
+        got = publish_metrics(spark, metrics_long_form(summary, ["density"], label, label), scratch_dir + "/m")
+    assert sorted((r.experiment, r.dataset) for r in got.collect()) == [("007", "007"), ("2026-01-01", "2026-01-01")]
+
+
+def test_comment_character(spark, scratch_dir):
+    from plexus.sources.edge_dump import read_edge_list
+    spark.createDataFrame([("% x",), ("# y",), ("a b",)], "value string").write.text(scratch_dir + "/t")
+    for comment, sources in (("%", ["#", "a"]), ("#", ["%", "a"]), (None, ["#", "%", "a"])):
+        assert sorted(r.src for r in read_edge_list(spark, scratch_dir + "/t", comment).collect()) == sources
