@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plexus.operators.iterate import StateWriter
+from plexus.operators.skew import heavy_keys, heavy_share, join_spread
 from plexus.operators.structure import simple_degrees, simple_edges, simple_neighbors
 from plexus.operators.structure import vertices as vertex_set
 
@@ -42,9 +43,10 @@ def label_propagation(spark: SparkSession, edges: DataFrame, iterations: int = 5
     # and every round reads the previous labels through a single join.
     voters = writer.pin(simple_neighbors(simple_edges(edges))
                         .unionByName(v.select("id", F.col("id").alias("nbr"))))
+    heavy = heavy_keys(voters, "nbr")
     labels = v.select("id", F.col("id").alias("label"))
     for i in range(iterations):
-        votes = (voters.join(labels.select(F.col("id").alias("nbr"), "label"), "nbr")
+        votes = (join_spread(voters, labels.select(F.col("id").alias("nbr"), "label"), "nbr", heavy)
                  .select("id", "label"))
         counts = votes.groupBy("id", "label").agg(F.count("*").alias("n"))
         best = counts.groupBy("id").agg(
@@ -63,7 +65,7 @@ def modularity(edges: DataFrame, communities: DataFrame) -> DataFrame:
     ``communities`` is ``(id, community)``; a null or missing community puts
     the vertex in a community of its own.  Null modularity when S has no edge.
     """
-    simple = simple_edges(edges)
+    simple = StateWriter(edges.sparkSession, "simple-edges").pin(simple_edges(edges))
     v = vertex_set(edges)
     k = simple_degrees(v, simple)
     ck = (v.join(communities.select("id", "community"), "id", "left")
@@ -72,7 +74,8 @@ def modularity(edges: DataFrame, communities: DataFrame) -> DataFrame:
               .agg(F.sum("k").cast("double").alias("K")))
     lo = ck.select(F.col("id").alias("lo"), F.col("ckey").alias("c_lo"))
     hi = ck.select(F.col("id").alias("hi"), F.col("ckey").alias("c_hi"))
-    labelled = simple.join(lo, "lo").join(hi, "hi")
+    labelled = join_spread(join_spread(simple, lo, "lo", heavy_keys(simple, "lo")),
+                           hi, "hi", heavy_keys(simple, "hi"))
     agg_edges = labelled.agg(F.count("*").cast("double").alias("m"),
                              F.count_if(F.col("c_lo") == F.col("c_hi")).cast("double")
                              .alias("inside"))
@@ -84,46 +87,24 @@ def modularity(edges: DataFrame, communities: DataFrame) -> DataFrame:
                     "num_communities"))
 
 
-def _weighted_modularity(links: DataFrame, assign: DataFrame, kv: DataFrame,
-                         two_m: float) -> float:
-    """Modularity of ``assign`` on a weighted graph stored once per pair (self-loops allowed).
-
-    Internal weight and squared community totals come back in one job.
-    """
-    if two_m == 0:
-        return 0.0
-    a_u = assign.select(F.col("id").alias("u"), F.col("c").alias("cu"))
-    a_v = assign.select(F.col("id").alias("v"), F.col("c").alias("cv"))
-    inside = (links.join(a_u, "u").join(a_v, "v").where(F.col("cu") == F.col("cv"))
-              .agg(F.coalesce(F.sum("w"), F.lit(0.0)).alias("inside")))
-    k2 = (kv.join(assign, "id").groupBy("c").agg(F.sum("k").alias("ctot"))
-          .agg(F.coalesce(F.sum(F.col("ctot") * F.col("ctot")), F.lit(0.0)).alias("k2")))
-    row = inside.join(k2).first()
-    m = two_m / 2.0
-    return row["inside"] / m - row["k2"] / (two_m * two_m)
-
-
-def _move_round(nbrs: DataFrame, assign: DataFrame, kv: DataFrame, two_m: float,
-                rnd: int) -> DataFrame:
-    """One parallel move step over ``nbrs`` ``(id, nbr, w)``; returns ``(id, c, moved)``.
+def _move_round(nbrs: DataFrame, assign: DataFrame, two_m: float, rnd: int,
+                hubs: list, large: list) -> DataFrame:
+    """One parallel move step: ``(id, k, c, inside, next)`` from ``assign`` ``(id, k, c)``.
 
     The score of moving vertex i into community C is ``2m * k_iC - k_i * K_C``
     with i itself left out of K_C; i moves to its best neighbouring
     community when that beats staying, ties going to the smallest community.
+    ``inside`` is the weight of i's links within its present community ``c``.
     """
-    tot = kv.join(assign, "id").groupBy("c").agg(F.sum("k").alias("ctot"))
-    me = (assign.join(kv, "id").join(tot, "c")
+    tot = assign.groupBy("c").agg(F.sum("k").alias("ctot"))
+    me = (join_spread(assign, tot, "c", large)
           .select("id", "c", "k", (F.col("ctot") - F.col("k")).alias("own_rest")))
-    to_c = (nbrs.join(assign.select(F.col("id").alias("nbr"), F.col("c").alias("cn")), "nbr")
-            .groupBy("id", "cn").agg(F.sum("w").alias("k_ic")))
-    cand = (to_c.join(me, "id")
-            .join(tot.select(F.col("c").alias("cn"), "ctot"), "cn")
-            .select("id", "cn", "c",
-                    (F.lit(two_m) * F.col("k_ic") - F.col("k") * F.when(
-                        F.col("cn") == F.col("c"), F.col("own_rest")).otherwise(F.col("ctot")))
-                    .alias("score")))
+    of_nbr = assign.select(F.col("id").alias("nbr"), F.col("c").alias("cn"))
+    to_c = join_spread(nbrs, of_nbr, "nbr", hubs).groupBy("id", "cn").agg(F.sum("w").alias("k_ic"))
+    cand = (join_spread(join_spread(to_c, me, "id", hubs), tot.withColumnRenamed("c", "cn"), "cn", large)
+            .withColumn("score", F.lit(two_m) * F.col("k_ic") - F.col("k") * F.col("ctot")))
     scored = cand.groupBy("id").agg(
-        F.max(F.when(F.col("cn") == F.col("c"), F.col("score"))).alias("own_score"),
+        F.max(F.when(F.col("cn") == F.col("c"), F.col("k_ic"))).alias("inside"),
         F.min(F.when(F.col("cn") != F.col("c"),
                      F.struct((-F.col("score")).alias("neg"), F.col("cn").alias("cn"))))
         .alias("b"))
@@ -131,11 +112,27 @@ def _move_round(nbrs: DataFrame, assign: DataFrame, kv: DataFrame, two_m: float,
     # ones in odd rounds, so two vertices can never swap into each other's
     # communities in the same round.
     allowed = (F.col("b.cn") < F.col("c")) if rnd % 2 == 0 else (F.col("b.cn") > F.col("c"))
-    own = F.coalesce(F.col("own_score"), -F.col("k") * F.col("own_rest"))
-    move = allowed & F.col("b").isNotNull() & ((-F.col("b.neg")) > own)
+    inside = F.coalesce("inside", F.lit(0.0))
+    move = allowed & (-F.col("b.neg") > F.lit(two_m) * inside - F.col("k") * F.col("own_rest"))
     return (me.join(scored, "id", "left")
-            .select("id", F.when(move, F.col("b.cn")).otherwise(F.col("c")).alias("c"),
-                    move.alias("moved")))
+            .select("id", "k", "c", inside.alias("inside"),
+                    F.when(move, F.col("b.cn")).otherwise(F.col("c")).alias("next")))
+
+
+def _judge_round(moves: DataFrame, two_m: float, loops: float) -> tuple[float, list]:
+    """Modularity of the communities ``c``, and the heavy ones among the communities ``next``.
+
+    Every link weighs at least 1, so a community's total weight bounds the rows it has in a join.
+    """
+    sides = moves.select(F.inline(F.array(
+        F.struct(F.lit(True).alias("now"), "c", "k", "inside"),
+        F.struct(F.lit(False).alias("now"), F.col("next").alias("c"), "k", F.lit(0.0).alias("inside")))))
+    row = (sides.groupBy("now", "c").agg(F.sum("k").alias("ctot"), F.sum("inside").alias("inside"))
+           .agg(F.sum("inside").alias("inside"),
+                F.sum(F.when(F.col("now"), F.col("ctot") * F.col("ctot"))).alias("k2"),
+                F.collect_list(F.when(~F.col("now") & (F.col("ctot") > heavy_share(moves, two_m)), F.col("c")))
+                .alias("large")).first())
+    return (row["inside"] + 2 * loops) / two_m - row["k2"] / (two_m * two_m), row["large"]
 
 
 def louvain(spark: SparkSession, edges: DataFrame, min_gain: float = 1e-5) -> DataFrame:
@@ -146,39 +143,36 @@ def louvain(spark: SparkSession, edges: DataFrame, min_gain: float = 1e-5) -> Da
     """
     writer = StateWriter(spark, "louvain")
     simple = simple_edges(edges)
-    v = vertex_set(edges)
     links = writer.pin(simple.select(F.col("lo").alias("u"), F.col("hi").alias("v"),
                                      F.lit(1.0).alias("w")))
-    membership = writer.pin(v.select("id", F.col("id").alias("node")))
+    membership = writer.pin(vertex_set(edges).select("id", F.col("id").alias("node")))
     while True:
-        kv = writer.pin(
-            links.select(F.explode(F.array(
-                F.struct(F.col("u").alias("id"), F.col("w").alias("w")),
-                F.struct(F.col("v").alias("id"), F.col("w").alias("w")))).alias("x"))
-            .select("x.*").groupBy("id").agg(F.sum("w").alias("k"))
-            .join(membership.select(F.col("node").alias("id")).distinct(), "id", "right")
-            .select("id", F.coalesce("k", F.lit(0.0)).alias("k")))
-        two_m = kv.agg(F.sum("k")).first()[0] or 0.0
-        if two_m == 0:
+        weight, loops = links.agg(F.coalesce(F.sum("w"), F.lit(0.0)),
+                                  F.coalesce(F.sum(F.when(F.col("u") == F.col("v"), F.col("w"))), F.lit(0.0))).first()
+        if weight == 0:
             break
-        nbrs = writer.pin(
-            links.where(F.col("u") != F.col("v"))
-            .select(F.inline(F.array(
-                F.struct(F.col("u").alias("id"), F.col("v").alias("nbr"), F.col("w").alias("w")),
-                F.struct(F.col("v").alias("id"), F.col("u").alias("nbr"), F.col("w").alias("w"))))))
-        assign = writer.pin(kv.select("id", F.col("id").alias("c")))
-        best_q = _weighted_modularity(links, assign, kv, two_m)
-        start_q, best = best_q, assign
+        two_m = 2 * weight
+        ends = links.select(F.inline(F.array(F.struct(F.col("u").alias("id"), F.col("v").alias("nbr"), "w"),
+                                             F.struct(F.col("v").alias("id"), F.col("u").alias("nbr"), "w"))))
+        nbrs = writer.pin(ends.where("id <> nbr"))
+        hubs = heavy_keys(nbrs, "nbr")
+        # Vertices without links stay alone and take no part.
+        assign = writer.pin(ends.groupBy("id").agg(F.sum("w").alias("k")).withColumn("c", F.col("id")))
+        start_q = best_q = best = None
         rnd = idle = 0
+        large = hubs
         while idle < 2:
-            nxt = writer.pin(_move_round(nbrs, assign, kv, two_m, rnd))
-            assign = nxt.select("id", "c")
-            q = _weighted_modularity(links, assign, kv, two_m)
-            gained = q - best_q
-            if gained > 1e-12:
-                best_q, best = q, assign
-            # Rounds alternate between two directions; a level ends when neither gains.
-            idle = idle + 1 if gained < min_gain else 0
+            moves = writer.pin(_move_round(nbrs, assign, two_m, rnd, hubs, large))
+            q, large = _judge_round(moves, two_m, loops)
+            if best is None:
+                start_q = best_q = q
+                best = moves
+            else:
+                # Rounds alternate between two directions; a level ends when neither gains.
+                idle = idle + 1 if q - best_q < min_gain else 0
+                if q > best_q + 1e-12:
+                    best_q, best = q, moves
+            assign = moves.select("id", "k", F.col("next").alias("c"))
             rnd += 1
         if best_q <= start_q + 1e-12:
             break
@@ -186,14 +180,16 @@ def louvain(spark: SparkSession, edges: DataFrame, min_gain: float = 1e-5) -> Da
         bu = best.select(F.col("id").alias("u"), F.col("c").alias("cu"))
         bv = best.select(F.col("id").alias("v"), F.col("c").alias("cv"))
         links = writer.pin(
-            links.join(bu, "u").join(bv, "v")
+            join_spread(join_spread(links, bu, "u", hubs), bv, "v", hubs)
             .select(F.least("cu", "cv").alias("u"), F.greatest("cu", "cv").alias("v"), "w")
             .groupBy("u", "v").agg(F.sum("w").alias("w")))
+        linked = best.select(F.col("id").alias("node"), "c")
+        alone = membership.join(linked, "node", "left_anti")
         membership = writer.pin(
-            membership.join(best.select(F.col("id").alias("node"), "c"), "node")
-            .select("id", F.col("c").alias("node")))
+            join_spread(membership, linked, "node", heavy_keys(membership, "node"))
+            .select("id", F.col("c").alias("node")).unionByName(alone.select("id", "node")))
     labelled = membership.select("id", F.col("node").alias("c"))
     named = labelled.groupBy("c").agg(F.min("id").alias("community"))
-    result = writer.store(labelled.join(named, "c").select("id", "community"))
+    result = writer.store(join_spread(labelled, named, "c", heavy_keys(labelled, "c")).select("id", "community"))
     writer.release()
     return result

@@ -10,7 +10,8 @@ Beyond") on DataFrames.  The undirected simple graph is kept as
   smallest of them.
 
 Each round is one aggregation (a partial ``min`` before the shuffle, so hubs
-cost one row per task) and one join back to the pairs.  The pair table never
+cost one row per task) and one join back to the pairs, in which the pairs of a
+giant component's root are dealt over many tasks.  The pair table never
 exceeds the edge count plus the vertex count.  The loop ends when the pairs
 form stars -- every child has one parent and no parent has a parent -- after
 O(log^2 N) rounds, so a long chain does not need one round per link.
@@ -23,38 +24,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plexus.operators.iterate import StateWriter
+from plexus.operators.skew import heavy_keys, heavy_share, join_spread
 from plexus.operators.structure import simple_edges
 from plexus.operators.structure import vertices as vertex_set
 
 
-def _large_star(pairs: DataFrame) -> DataFrame:
+def _large_star(pairs: DataFrame, heavy: list) -> DataFrame:
     both = pairs.select(F.col("child").alias("u"), F.col("parent").alias("w")).unionByName(
         pairs.select(F.col("parent").alias("u"), F.col("child").alias("w")))
     smallest = both.groupBy("u").agg(F.min("w").alias("m"))
-    smallest = smallest.select("u", F.least("u", "m").alias("m"))
+    smallest = smallest.select(F.col("u").alias("parent"), F.least("u", "m").alias("m"))
     # Each pair (child, parent) has parent as its lower end: the child is a
     # larger neighbour of the parent and moves to m(parent).
-    return (pairs.join(smallest.withColumnRenamed("u", "parent"), "parent")
+    return (join_spread(pairs, smallest, "parent", heavy)
             .select("child", F.col("m").alias("parent"))
             .distinct())
 
 
-def _small_star(pairs: DataFrame) -> DataFrame:
+def _small_star(pairs: DataFrame, heavy: list) -> DataFrame:
     smallest = pairs.groupBy("child").agg(F.min("parent").alias("m"))
-    joined = pairs.join(smallest, "child")
-    moved = (joined.where(F.col("parent") != F.col("m"))
+    moved = (join_spread(pairs, smallest, "child", heavy).where(F.col("parent") != F.col("m"))
              .select(F.col("parent").alias("child"), F.col("m").alias("parent")))
     own = smallest.select("child", F.col("m").alias("parent"))
     return moved.unionByName(own).distinct()
 
 
-def _is_star_forest(pairs: DataFrame) -> bool:
-    multi = pairs.groupBy("child").count().where(F.col("count") > 1).limit(1).count()
-    if multi:
-        return False
-    parents = pairs.select(F.col("parent").alias("child")).distinct()
-    chained = pairs.join(parents, "child", "left_semi").limit(1).count()
-    return chained == 0
+def _shape(pairs: DataFrame) -> tuple[bool, list, list]:
+    """Whether the pairs form stars, and the heavy parents and heavy children among them.
+
+    A large-star step never gives a child more pairs than it had, so the lists
+    hold for both steps of the next round.
+    """
+    limit = heavy_share(pairs, pairs.count())
+    ends = pairs.select(F.inline(F.array(
+        F.struct(F.col("child").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("parent").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))))
+    row = (ends.groupBy("id").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+           .agg(F.count_if((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0))).alias("open"),
+                F.collect_list(F.when(F.col("down") > limit, F.col("id"))).alias("parents"),
+                F.collect_list(F.when(F.col("up") > limit, F.col("id"))).alias("children")).first())
+    return row["open"] == 0, row["parents"], row["children"]
 
 
 def component_pairs(spark: SparkSession, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -63,12 +72,11 @@ def component_pairs(spark: SparkSession, edges: DataFrame, max_rounds: int = 200
     writer = StateWriter(spark, "components")
     pairs = writer.store(simple.select(F.col("hi").alias("child"), F.col("lo").alias("parent")))
     for _ in range(max_rounds):
-        pairs = writer.store(_small_star(_large_star(pairs)))
-        if _is_star_forest(pairs):
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return pairs
+        stars, parents, children = _shape(pairs)
+        if stars:
+            return pairs
+        pairs = writer.store(_small_star(_large_star(pairs, parents), children))
+    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def connected_components(spark: SparkSession, edges: DataFrame,
@@ -101,7 +109,7 @@ def component_sizes(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """
     comps = connected_components(spark, edges)
     nodes = comps.groupBy("component").agg(F.count("*").alias("num_nodes"))
-    edge_rows = (edges.join(comps.withColumnRenamed("id", "src"), "src")
+    edge_rows = (join_spread(edges, comps.withColumnRenamed("id", "src"), "src", heavy_keys(edges, "src"))
                  .groupBy("component").agg(F.count("*").alias("num_edges")))
     return (nodes.join(edge_rows, "component", "left")
             .select("component", F.col("num_nodes").cast("bigint"),

@@ -22,14 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plexus.operators.iterate import StateWriter
+from plexus.operators.skew import heavy_keys, join_spread
 from plexus.operators.structure import vertices as vertex_set
 
 
-def weighted_links(edges: DataFrame) -> DataFrame:
-    """``(src, dst, share)``: the fraction of ``src``'s out-edges that point at ``dst``."""
+def weighted_links(edges: DataFrame, heavy: list) -> DataFrame:
+    """``(src, dst, share)``: the fraction of ``src``'s out-edges that point at ``dst``.
+
+    ``heavy`` lists sources with a large part of all edges.
+    """
     pairs = edges.groupBy("src", "dst").agg(F.count("*").cast("double").alias("w"))
     out = pairs.groupBy("src").agg(F.sum("w").alias("out"))
-    return pairs.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("share"))
+    return join_spread(pairs, out, "src", heavy).select("src", "dst", (F.col("w") / F.col("out")).alias("share"))
 
 
 def pagerank(spark: SparkSession, edges: DataFrame, vertex_ids: DataFrame | None = None,
@@ -54,8 +58,11 @@ def pagerank(spark: SparkSession, edges: DataFrame, vertex_ids: DataFrame | None
         return spark.createDataFrame([], f"id {id_type}, pagerank double")
     start = 1.0 / n if normalised_start else 1.0
     base = reset / n if normalised_start else reset
-    links = (weighted_links(edges)
-             .repartition("src")
+    # A source with a large part of all links would fill one cached partition, so
+    # links are then dealt evenly and the ranks of heavy sources repeated instead.
+    heavy = heavy_keys(edges, "src")
+    links = weighted_links(edges, heavy)
+    links = ((links.repartition("src", "dst") if heavy else links.repartition("src"))
              .persist(StorageLevel.MEMORY_AND_DISK))
     # Vertices that no link reaches keep the base rank in every round; stored
     # once, they are appended to each round's sums instead of joining all
@@ -65,7 +72,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, vertex_ids: DataFrame | None
     try:
         ranks = v.select("id", F.lit(start).alias("rank"))
         for i in range(iterations):
-            sums = (links.join(ranks.withColumnRenamed("id", "src"), "src")
+            sums = (join_spread(links, ranks.withColumnRenamed("id", "src"), "src", heavy)
                     .groupBy(F.col("dst").alias("id"))
                     .agg(F.sum(F.col("share") * F.col("rank")).alias("s")))
             reached = sums.select("id", (F.lit(base) + (1.0 - reset) * F.col("s")).alias("rank"))

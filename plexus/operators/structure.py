@@ -31,7 +31,7 @@ def symmetrize(edges: DataFrame) -> DataFrame:
 
 def induced_subgraph(edges: DataFrame, vertex_ids: DataFrame, id_col: str = "id") -> DataFrame:
     """Edges whose two ends are both in ``vertex_ids`` (two semi-joins)."""
-    keep = vertex_ids.select(F.col(id_col).alias("_v")).distinct()
+    keep = vertex_ids.select(F.col(id_col).alias("_v"))
     return (edges
             .join(keep.withColumnRenamed("_v", "src"), "src", "left_semi")
             .join(keep.withColumnRenamed("_v", "dst"), "dst", "left_semi")

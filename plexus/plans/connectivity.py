@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plexus.operators import components, sampling
+from plexus.operators.iterate import StateWriter
 from plexus.operators.structure import induced_subgraph
 from plexus.plans import inputs
 from plexus.plans.centrality import SAMPLE_SIZE, SAMPLED_SUBGRAPH_CTE, SEED
@@ -50,8 +51,9 @@ FROM ({CONNECTED_COMPONENTS_SQL}) x"""
 
 def sampled_components(spark: SparkSession, edges: DataFrame, n: int, seed: int) -> DataFrame:
     """``(sample_size, num_components)`` of the subgraph induced by a seeded vertex sample."""
-    sample = sampling.sample_vertices(edges, n, seed)
-    kept = induced_subgraph(edges, sample)
+    sample_writer = StateWriter(spark, "sample")
+    sample = sample_writer.pin(sampling.sample_vertices(edges, n, seed))
+    kept = sample_writer.pin(induced_subgraph(edges, sample))
     comps = components.connected_components(spark, kept, vertex_ids=sample)
     return comps.agg(F.count("*").cast("bigint").alias("sample_size"),
                      F.count_distinct("component").cast("bigint").alias("num_components"))
