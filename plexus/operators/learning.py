@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plexus.operators.iterate import StateWriter
 from plexus.operators.reciprocity import marked_relations
 from plexus.operators.structure import simple_edges
 from plexus.operators.structure import vertices as vertex_set
@@ -84,8 +85,11 @@ def spam_model(labelled: DataFrame):
 
 
 def spam_scores(follows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """``(user_id, spam_score, flagged)`` for every account without a moderator verdict."""
-    feats = account_features(follows, accounts)
+    """``(user_id, spam_score, flagged)`` for every account without a moderator verdict.
+
+    The features are stored once; counting, scaling, fitting and scoring all read them.
+    """
+    feats = StateWriter(follows.sparkSession, "account-features").pin(account_features(follows, accounts))
     labelled = feats.where(F.col("spam_label").isNotNull())
     unreviewed = feats.where(F.col("spam_label").isNull())
     if labelled.limit(1).count() == 0:
