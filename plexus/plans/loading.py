@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,6 @@ from plexus.plans import inputs
 from plexus.session import output_path
 from plexus.sources import edge_dump, sinks, tables
 
-log = logging.getLogger("plexus")
-
 # Lines of the text dump classified as DuckDB sees them: the UTF-8 text (null
 # when invalid), the first-byte tests and the white-space tokens.
 LINES_CTE = f"""lr AS (
@@ -89,11 +85,13 @@ SELECT file_name, line_no, raw, reason,
 FROM r WHERE reason IS NOT NULL"""
 
 
-def load_edge_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed follow table as ``(src, dst)`` edges; logs the rows dropped for a null end."""
+def load_edge_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The typed follow table as ``(src, dst)`` edges.
+
+    The number of rows dropped for a null end is written to the one-row table ``dropped``.
+    """
     loaded = tables.load_edge_table(spark, inputs.table_path(data_dir, "follows"))
-    dropped = loaded.dropped.first()["dropped_null_end"]
-    log.info("load_edge_table: dropped %d follows rows with a null end", dropped)
+    sinks.write_table(loaded.dropped, f"{out_dir or output_path(spark, 'edge-load')}/dropped")
     return loaded.edges
 
 
@@ -103,12 +101,15 @@ WHERE source IS NOT NULL AND target IS NOT NULL"""
 
 def dedupe_redelivered_follows(spark: SparkSession, data_dir: str,
                                out_dir: str | None = None) -> DataFrame:
-    """Follows without exact redelivered copies; written, with the removed count logged."""
+    """Follows without exact redelivered copies, written to the table ``follows``.
+
+    The number of copies removed is written to the one-row table ``removed``.
+    """
     out = out_dir or output_path(spark, "follows-deduped")
     follows = inputs.follows(spark, data_dir)
-    deduped = sinks.write_and_reload(spark, tables.dedupe_exact_rows(follows), out)
+    deduped = sinks.write_and_reload(spark, tables.dedupe_exact_rows(follows), f"{out}/follows")
     removed = follows.count() - deduped.count()
-    log.info("dedupe_redelivered_follows: removed %d copies", removed)
+    sinks.write_table(spark.createDataFrame([(removed,)], "removed_copies long"), f"{out}/removed")
     return deduped
 
 

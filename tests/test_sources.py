@@ -73,3 +73,12 @@ def test_comment_character(spark, scratch_dir):
     spark.createDataFrame([("% x",), ("# y",), ("a b",)], "value string").write.text(scratch_dir + "/t")
     for comment, sources in (("%", ["#", "a"]), ("#", ["%", "a"]), (None, ["#", "%", "a"])):
         assert sorted(r.src for r in read_edge_list(spark, scratch_dir + "/t", comment).collect()) == sources
+
+
+def test_loading_reports_what_it_left_out(spark, odd_dir, scratch_dir):
+    from plexus.plans import inputs, loading
+    follows = inputs.follows(spark, odd_dir)
+    edges = loading.load_edge_table(spark, odd_dir, scratch_dir)
+    assert spark.read.parquet(scratch_dir + "/dropped").first()[0] == follows.count() - edges.count() > 0
+    kept = loading.dedupe_redelivered_follows(spark, odd_dir, scratch_dir)
+    assert spark.read.parquet(scratch_dir + "/removed").first()[0] == follows.count() - kept.count() > 0
