@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
@@ -76,12 +77,17 @@ class PackedTokenizer:
         return re.compile(pattern.replace(r"\p{L}", _latin("L")).replace(r"\p{N}", _latin("N")))
 
     def _encode_piece(self, piece: str) -> bytes:
-        written = piece.encode().decode("latin-1").translate(self.symbols)
-        return np.array([t.id for t in self.model.tokenize(written)], "<u4").tobytes()
+        # Pieces of words hold no space, so printable ASCII stands for itself.
+        if not (piece.isascii() and piece.isprintable()):
+            piece = piece.encode().decode("latin-1").translate(self.symbols)
+        ids = [t.id for t in self.model.tokenize(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_word(self, word: bytes) -> bytes:
-        lowered = unicodedata.normalize("NFC", word.decode()).lower()
-        return b"".join(map(self.pieces.__getitem__, self.pattern.findall(lowered)))
+        text = word.decode()
+        lowered = (text if text.isascii() else unicodedata.normalize("NFC", text)).lower()
+        found = self.pattern.findall(lowered)
+        return self.pieces[found[0]] if len(found) == 1 else b"".join(map(self.pieces.__getitem__, found))
 
     def forget(self) -> None:
         """Give back the memory of a finished partition."""
