@@ -31,13 +31,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put the documents in an order that mixes the sources by target weight."""
-    return mixing.in_mixed_order(docs)
+    """Give each document its place in a mix of the sources by target weight, and put them in that order."""
+    return mixing.mix_sources(docs).orderBy("mix_block", "mix_place")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    """Place every piece of every document in a training sequence; the sequences follow the mix, if there is one."""
+    pack = packing.pack_in_mixed_order if "mix_block" in docs.columns else packing.pack_documents
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
 
 
 STAGES = [
