@@ -26,8 +26,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return near_copies.keep_one_of_each(docs)
+    """Keep one document of each group whose five-word shingles overlap by 80 % or more."""
+    return near_copies.keep_one_of_each(docs, shingle_words=5, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Exact Jaccard join of documents on four-word shingles, by grouped prefixes.
+"""Exact Jaccard join of documents on word shingles, by grouped prefixes.
 
 Shingles are put in one order for all documents, rare ones first.  Two sets with a
-Jaccard similarity of 0.85 or more must then share a shingle among the first 15 % of
-each, the prefix.  Documents with the same set count once, and sets of one size with the
+Jaccard similarity of 85 % or more, say, must then share a shingle among the first 15 %
+of each, the prefix.  Documents with the same set count once, and sets of one size with the
 same prefix form a group; only groups are matched, and their members are verified.
 
 The result is the connected components of all links, which makes it possible to skip
@@ -27,6 +27,7 @@ from plexus.llm.documents import read_documents, stored
 from plexus.llm.words import inside, mix, sequence_hashes, split_words, text_blocks
 from plexus.operators.components import connected_components
 
+#: Words of a shingle and least similarity of a link, where the caller names no others.
 SHINGLE_WORDS = 4
 PERCENT = 85
 #: Shingle counts are kept in this many slots, a fixed quarter of a million numbers.
@@ -37,15 +38,15 @@ SKETCH_BITS = 1024
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: list[bytes], size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of all texts, sorted within each, and where each text's begin.
 
-    A text with one to three words has one shingle, the whole sequence.
+    A text with fewer than ``size`` words has one shingle, the whole sequence.
     """
     words = split_words([t.lower() for t in texts])
-    starts = inside(words, SHINGLE_WORDS)
-    hashes, owner = sequence_hashes(words.hash, SHINGLE_WORDS)[starts], words.text[starts]
-    short = np.flatnonzero((words.counts > 0) & (words.counts < SHINGLE_WORDS))
+    starts = inside(words, size)
+    hashes, owner = sequence_hashes(words.hash, size)[starts], words.text[starts]
+    short = np.flatnonzero((words.counts > 0) & (words.counts < size))
     whole = [sequence_hashes(words.hash[words.first[i]:words.first[i + 1]], words.counts[i])[0] for i in short]
     hashes = np.concatenate((hashes, np.array(whole, np.uint64)))
     owner = np.concatenate((owner, short))
@@ -56,13 +57,14 @@ def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
 
 
-def common_slots(docs: DataFrame) -> np.ndarray:
+def common_slots(docs: DataFrame, shingle_words: int) -> np.ndarray:
     """How far above the average each slot of shingle hashes is, over all documents, in powers of two."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(SLOTS, np.int64)
         for batch in batches:
             for _, texts in text_blocks(batch["text"]):
-                total += np.bincount((shingle_sets(texts)[0] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+                slots = shingle_sets(texts, shingle_words)[0] % np.uint64(SLOTS)
+                total += np.bincount(slots.astype(np.int64), minlength=SLOTS)
         slot = np.flatnonzero(total)
         yield pd.DataFrame({"slot": slot, "n": total[slot]})
 
@@ -91,19 +93,19 @@ def least_difference(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
-def signatures(docs: DataFrame, levels: np.ndarray) -> DataFrame:
+def signatures(docs: DataFrame, levels: np.ndarray, shingle_words: int, percent: int) -> DataFrame:
     """Size, identity (``s1, s2``), prefix with its hash, and bit sketch of each document's set."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = batch["doc_id"].astype("Int64").array
             for at, texts in text_blocks(batch["text"]):
-                hashes, first = shingle_sets(texts)
+                hashes, first = shingle_sets(texts, shingle_words)
                 rows = []
                 for low, high in zip(first, first[1:]):
                     own = hashes[low:high]
                     n = len(own)
                     common = levels[(own % np.uint64(SLOTS)).astype(np.int64)]
-                    size = n - -(-PERCENT * n // 100) + 1 if n else 0
+                    size = n - -(-percent * n // 100) + 1 if n else 0
                     prefix = own[np.argsort(common, kind="stable")[:size]]
                     rows.append((n, *(mix(x).sum().astype(np.int64) for x in (own, own ^ _SPREAD, prefix)),
                                  prefix.astype(np.int64), bit_sketch(own)))
@@ -115,11 +117,11 @@ def signatures(docs: DataFrame, levels: np.ndarray) -> DataFrame:
         sign, "doc_id long, n int, s1 long, s2 long, p long, prefix array<long>, sketch binary")
 
 
-def _sizes_fit(a: Column, b: Column) -> Column:
-    return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
+def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def verified(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, signed: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` that are links.
 
     Bit sketches, which never rule out a link, leave few pairs; those are decided
@@ -130,21 +132,21 @@ def verified(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame
 
     def sift(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            total = (100 - PERCENT) * (batch["n_a"] + batch["n_b"])
-            keep = [(100 + PERCENT) * least_difference(x, y) <= most
+            total = (100 - percent) * (batch["n_a"] + batch["n_b"])
+            keep = [(100 + percent) * least_difference(x, y) <= most
                     for x, y, most in zip(batch["sketch_a"], batch["sketch_b"], total)]
             yield batch.loc[keep, ["a", "b"]]
 
     likely = stored(pairs.where("a <> b").join(side("a"), "a").join(side("b"), "b")
-                    .where(_sizes_fit(F.col("n_a"), F.col("n_b"))).mapInPandas(sift, "a long, b long"), "likely-pairs")
+                    .where(_sizes_fit(F.col("n_a"), F.col("n_b"), percent)).mapInPandas(sift, "a long, b long"), "likely-pairs")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keep = []
             for x, y in zip(batch["text_a"], batch["text_b"]):
-                hashes, first = shingle_sets([x.encode(), y.encode()])
+                hashes, first = shingle_sets([x.encode(), y.encode()], shingle_words)
                 both = len(hashes) - len(np.unique(hashes))
-                keep.append(100 * both >= PERCENT * (len(hashes) - both))
+                keep.append(100 * both >= percent * (len(hashes) - both))
             yield batch.loc[keep, ["a", "b"]]
 
     def text(name: str) -> DataFrame:
@@ -160,9 +162,9 @@ def open_postings(heads: DataFrame) -> DataFrame:
     return postings.withColumn("sets", of_shingle).where("sets > 1").drop("sets")
 
 
-def _pairs_with_leaders(postings: DataFrame, groups: DataFrame) -> DataFrame:
+def _pairs_with_leaders(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Every set with the leader of each of its prefix shingles, among groups of similar size."""
-    band = F.floor(F.log(F.col("n").cast("double")) / -np.log(PERCENT / 100)).alias("band")
+    band = F.floor(F.log(F.col("n").cast("double")) / -np.log(percent / 100)).alias("band")
     banded = postings.select("shingle", "group", band)
     leaders = stored(banded.groupBy("shingle", "band").agg(F.min("group").alias("leader")), "prefix-leaders")
     led = banded.join(leaders, ["shingle", "band"]).select("group", "leader")
@@ -171,7 +173,8 @@ def _pairs_with_leaders(postings: DataFrame, groups: DataFrame) -> DataFrame:
             .select(F.col("set").alias("a"), F.col("leader").alias("b")).where("a <> b"))
 
 
-def _pairs_across_components(postings: DataFrame, groups: DataFrame, components: DataFrame) -> DataFrame:
+def _pairs_across_components(postings: DataFrame, groups: DataFrame, components: DataFrame,
+                             percent: int) -> DataFrame:
     """All pairs of sets that share a prefix shingle but no component yet.
 
     The largest component of a shingle is only ever matched with the rest, so a
@@ -191,8 +194,8 @@ def _pairs_across_components(postings: DataFrame, groups: DataFrame, components:
     pairs = (x.join(y, F.col("x.shingle") == F.col("y.shingle"))
              .where((F.col("x.component") < F.col("y.component"))
                     | ((F.col("y.component") == F.col("y.main")) & (F.col("x.component") != F.col("y.component"))))
-             .where(_sizes_fit(F.col("x.n"), F.col("y.n")))
-             .where((100 + PERCENT) * rest >= PERCENT * (F.col("x.n") + F.col("y.n")))
+             .where(_sizes_fit(F.col("x.n"), F.col("y.n"), percent))
+             .where((100 + percent) * rest >= percent * (F.col("x.n") + F.col("y.n")))
              .select(F.col("x.group").alias("group_a"), F.col("x.component").alias("component_a"),
                      F.col("y.group").alias("group_b"), F.col("y.component").alias("component_b")).distinct())
     for name in "ab":
@@ -201,9 +204,12 @@ def _pairs_across_components(postings: DataFrame, groups: DataFrame, components:
     return pairs.select("a", "b")
 
 
-def link_near_copies(docs: DataFrame) -> DataFrame:
+def link_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
 
+    Two texts are linked when their sets of shingles of ``shingle_words`` words have a
+    Jaccard similarity of ``percent`` (below 100) or more.
+
     ``component_id`` is the smallest ``doc_id`` that links lead to.  A text without
     words (null, empty, blank) has no shingles and no links.  Where rows share an id,
     one of their texts is compared and all get its component; a null id has a null
@@ -211,11 +217,11 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = stored(signatures(texts, common_slots(texts)), "shingle-signatures")
+    signed = stored(signatures(texts, common_slots(texts, shingle_words), shingle_words, percent), "shingle-signatures")
     linked = signed.where("n > 0 and doc_id is not null")
     if not linked.groupBy("doc_id").count().where("count > 1").isEmpty():
         texts = stored(texts.where("doc_id is not null").groupBy("doc_id").agg(F.min("text").alias("text")), "one-text")
-        linked = stored(signatures(texts, common_slots(texts)), "shingle-signatures").where("n > 0")
+        linked = stored(signatures(texts, common_slots(texts, shingle_words), shingle_words, percent), "shingle-signatures").where("n > 0")
 
     # One document stands for each set, and one set for each group of equal size and prefix.
     same = stored(linked.groupBy("n", "p", "s1", "s2").agg(F.min("doc_id").alias("set")), "equal-sets")
@@ -224,9 +230,10 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     sizes = groups.groupBy(F.col("group").alias("doc_id")).agg(F.count("*").alias("sets"))
     postings = stored(open_postings(linked.select("doc_id", "n", "prefix").join(sizes, "doc_id")), "open-postings")
 
-    links = stored(verified(_pairs_with_leaders(postings, groups), linked, texts), "links")
+    links = stored(verified(_pairs_with_leaders(postings, groups, percent), linked, texts, shingle_words, percent), "links")
     components = stored(_components(spark, links), "components")
-    more = stored(verified(_pairs_across_components(postings, groups, components), linked, texts), "more-links")
+    across = _pairs_across_components(postings, groups, components, percent)
+    more = stored(verified(across, linked, texts, shingle_words, percent), "more-links")
     if not more.isEmpty():
         components = stored(_components(spark, links.unionByName(more)), "components")
     of_doc = (linked.select("doc_id", "s1", "s2", "p", "n").join(same, ["n", "p", "s1", "s2"])
@@ -240,9 +247,9 @@ def _components(spark: SparkSession, links: DataFrame) -> DataFrame:
     return connected_components(spark, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """One document of each component, the one with the smallest id, with all its columns."""
-    found = link_near_copies(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    found = link_near_copies(docs, shingle_words, percent).where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti")
 
 

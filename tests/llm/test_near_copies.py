@@ -6,13 +6,13 @@ from plexus.llm.near_copies import keep_one_of_each, link_near_copies
 from tests.llm.rows import COLUMNS, ODD_TEXTS, documents, prose
 
 
-def shingles(text):
+def shingles(text, size=4):
     words = (text or "").encode().lower().split()
-    return {tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+    return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def expected(texts):
-    sets = [shingles(t) for t in texts]
+def expected(texts, size=4, percent=85):
+    sets = [shingles(t, size) for t in texts]
     parent = list(range(len(texts)))
 
     def root(i):
@@ -23,9 +23,9 @@ def expected(texts):
     for i, a in enumerate(sets):
         for j in range(i):
             b = sets[j]
-            if a and b and 100 * min(len(a), len(b)) >= 85 * max(len(a), len(b)):
+            if a and b and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
                 both = len(a & b)
-                if 100 * both >= 85 * (len(a) + len(b) - both):
+                if 100 * both >= percent * (len(a) + len(b) - both):
                     low, high = sorted((root(i), root(j)))
                     parent[high] = low
     return [(len(s), root(i)) for i, s in enumerate(sets)]
@@ -64,6 +64,20 @@ def test_equals_all_pairs(spark):
     assert len({r.component_id for r in got}) < len(texts) - 100
 
 
+def test_other_shingles_and_similarity(spark):
+    texts = near_copies()
+    got = link_near_copies(documents(spark, texts), shingle_words=5, percent=80).collect()
+    wanted = expected(texts, 5, 80)
+    assert len(got) == len(texts) and all((r.n_shingles, r.component_id) == wanted[r.doc_id] for r in got)
+
+
+def test_pipeline_drops_copies_with_a_fifth_of_new_text(spark):
+    import corpus_pipeline
+    texts = [prose(1, 200), prose(1, 200) + " " + prose(2, 40), prose(3, 200)]
+    kept = corpus_pipeline.drop_near_copies(spark, documents(spark, texts), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
 def test_one_of_each_stays(spark):
     texts = [prose(1, 50), prose(2, 50), prose(1, 50).replace("river", "RIVER"), None, ""]
     kept = keep_one_of_each(documents(spark, texts))
