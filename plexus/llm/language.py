@@ -149,6 +149,10 @@ def keep_identified(docs: DataFrame) -> DataFrame:
 
     The models learn from the rows of ``docs`` that have a ``lang``.  Documents
     found ``und`` have no text that a language model could learn from; they go.
+    Where no row can be learned from, all texts with a letter stay.
     """
-    found = predict_languages(docs, fit_languages(docs.where(~held_out()).select("text", "lang")))
+    model = fit_languages(docs.where(~held_out()).select("text", "lang"))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_languages(docs, model)
     return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)

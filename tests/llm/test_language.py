@@ -40,3 +40,11 @@ def test_nothing_to_learn_from(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert fit_languages(docs) is None
     assert [r.lang_pred for r in predict_languages(docs, None).collect()] == ["und"] * len(rows)
+
+
+def test_unlabelled_texts_stay(spark):
+    docs = documents(spark, ODD_TEXTS).withColumn("lang", F.lit(None).cast("string"))
+    kept = keep_identified(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [
+        i for i, t in enumerate(ODD_TEXTS) if any(c.isalpha() for c in t or "")]
