@@ -1,11 +1,12 @@
 """Finding personal data, and the terms that give it away.
 
 Patterns find e-mail addresses, IP addresses, card numbers and telephone numbers.
-Removing them is not enough when a word beside them, such as a rare name, points to
-the same person.  How much a term tells about an entity is estimated from the
+Removing them is not enough when a word in the same text, such as a rare name, points
+to the same person.  How much a term tells about an entity is estimated from the
 corpus: pointwise mutual information over documents, as a share of the information
-that the entity itself carries.  Terms beside an entity that reveal more than a set
-share are generalised to a tag; those that all but name it are removed.
+that the entity itself carries.  Terms that reveal more than a set share are
+generalised to a tag wherever they stand in a document that holds the entity; those
+that all but name it are removed.
 """
 
 from __future__ import annotations
@@ -26,24 +27,27 @@ PATTERNS = {
 KINDS = [*PATTERNS, "term"]
 TERM = r"(?<![\p{L}\p{N}])\p{L}[\p{L}\p{N}]{3,}+"
 
-#: Terms are looked for within this many characters of an entity.
+#: A term within this many characters of an entity stands beside it.
 REACH = 64
-#: A term and an entity must stand together in this many different passages.
+#: A term must stand beside an entity in this many different passages, or anywhere in as many different texts with it.
 MIN_PASSAGES = 3
+#: Texts count as different by this many least hashes of their three-word runs, which near copies mostly share.
+LEAST_HASHES = 3
 GENERALISE_FROM = 0.9
 REMOVE_FROM = 0.97
 
 _SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
-def matches(text: Column, kind: int, pattern: str) -> Column:
+def matches(text: Column, kind: int, pattern: str | Column) -> Column:
     """All matches in order, as spans in code points with the end exclusive.
 
     The text between the matches and the matches themselves are laid end to end,
     which gives their places.
     """
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+                         F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
     empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
 
     def lay(done: Column, part: Column) -> Column:
@@ -95,23 +99,76 @@ def _terms_beside(found: DataFrame) -> DataFrame:
         F.xxhash64("passage").alias("passage"), start.alias("start"), end.alias("end"))
 
 
-def revealing_terms(texts: DataFrame, beside: DataFrame) -> DataFrame:
-    """``(entity, term, share)``: how much of an entity's information each term beside it gives.
+def _words(text: Column) -> Column:
+    """The distinct words of a text in lower case; a dotted capital I counts as a plain one."""
+    return F.array_distinct(F.split(F.lower(F.replace(text, F.lit("\u0130"), F.lit("I"))), r"[^\p{L}\p{N}]+"))
 
-    Counts are of documents, over the whole corpus.  A pair must occur in
-    ``MIN_PASSAGES`` different passages, so that copies of one text prove nothing.
+
+def _different(texts: int = LEAST_HASHES) -> Column:
+    """How many texts that are no near copies of each other a group has, at least one."""
+    return F.least(*[F.count_distinct(f"h{i}") for i in range(texts)])
+
+
+def _entities(held: DataFrame) -> DataFrame:
+    """``(_doc, text_key, entity)`` with the least hashes of the text, once for each entity in a document."""
+    words = held.withColumn("_words", F.split("text", r"\s+"))
+    runs = F.transform(F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("_words") - 3)), lambda i: F.xxhash64(
+        F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)))
+    least = {f"h{k}": F.array_min(F.transform("_runs", lambda h, k=k: F.xxhash64(h, F.lit(k)))) for k in range(LEAST_HASHES)}
+    values = F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["value"])))
+    return (words.withColumn("_runs", runs).withColumns(least)
+            .select("_doc", "text_key", *least, F.explode(values).alias("entity")))
+
+
+def revealing_terms(texts: DataFrame, held: DataFrame) -> DataFrame:
+    """``(_doc, text_key, term, share)``: the terms of each document that give away an entity in it.
+
+    ``share`` is how much of the entity's information the term gives.  Counts are of
+    documents, over the whole corpus.  Copies of one text prove nothing: a pair must
+    occur in ``MIN_PASSAGES`` different passages or texts.
     """
-    pairs = stored(beside.groupBy("entity", "term")
-                   .agg(F.count_distinct("_doc", "text_key").alias("n_pair"), F.count_distinct("passage").alias("n"))
-                   .where(F.col("n") >= MIN_PASSAGES).drop("n"), "term-pairs")
-    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
-    terms = (words.join(pairs.select("term").distinct(), "term", "left_semi")
-             .groupBy("term").agg(F.count("*").alias("n_term")))
-    entities = beside.groupBy("entity").agg(F.count_distinct("_doc", "text_key").alias("n_entity"))
+    entities = stored(_entities(held), "entities")
+    near = stored(_terms_beside(held).groupBy("entity", "term").agg(F.count_distinct("passage").alias("n"))
+                  .where(F.col("n") >= MIN_PASSAGES).select("entity", "term", F.lit(True).alias("near")), "terms-beside")
+    # Only these entities can have a pair with enough evidence.
+    counted = entities.groupBy("entity").agg(F.count("*").alias("n_entity"), _different().alias("n"))
+    known = stored(counted.join(near.select("entity").distinct().withColumn("near", F.lit(True)), "entity", "left")
+                   .where((F.col("n") >= MIN_PASSAGES) | F.col("near")).select("entity", "n_entity"), "known-entities")
+    holders = stored(entities.join(known.select("entity"), "entity"), "entity-documents")
+    is_term = F.col("term").rlike(r"^\p{L}[\p{L}\p{N}]{3,}$")
+    own_terms = (held.join(holders.select("_doc", "text_key").distinct(), ["_doc", "text_key"], "left_semi")
+                 .select("_doc", "text_key", F.explode(_words(F.col("text"))).alias("term")).where(is_term))
+    together = stored(own_terms.join(holders, ["_doc", "text_key"]), "entity-terms")
+    pairs = stored(together.groupBy("entity", "term").agg(F.count("*").alias("n_pair"))
+                   .join(near, ["entity", "term"], "left")
+                   .where((F.col("n_pair") >= MIN_PASSAGES) | F.col("near")), "term-pairs")
+    terms = (texts.select(F.explode(_words(F.col("text"))).alias("term"))
+             .join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term")))
     n = F.lit(float(max(2, texts.count())))
     told = F.log(F.col("n_pair") * n / (F.col("n_term") * F.col("n_entity")))
     own = F.log((n + 1) / F.col("n_entity"))
-    return pairs.join(terms, "term").join(entities, "entity").select("entity", "term", (told / own).alias("share"))
+    likely = stored(pairs.join(terms, "term").join(known, "entity").withColumn("share", told / own)
+                    .where(F.col("share") >= GENERALISE_FROM).select("entity", "term", "near", "share"), "likely-terms")
+    found = stored(together.join(likely, ["entity", "term"]), "likely-places")
+    proven = (found.groupBy("entity", "term").agg(_different().alias("n"), F.max("near").alias("near"))
+              .where((F.col("n") >= MIN_PASSAGES) | F.col("near")).select("entity", "term"))
+    return found.join(proven, ["entity", "term"]).groupBy("_doc", "text_key", "term").agg(F.max("share").alias("share"))
+
+
+def _marked(held: DataFrame, revealing: DataFrame) -> DataFrame:
+    """``(_doc, text_key, risky)``: every place of the revealing terms of each document, outside its entities."""
+    terms = revealing.groupBy("_doc", "text_key").agg(F.collect_list(F.struct("term", "share")).alias("_terms"))
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("_terms.term", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    shares = F.map_from_entries("_terms")
+    outside = F.filter("_places", lambda p: ~F.exists("spans", lambda s: (s["start"] < p["end"]) & (p["start"] < s["end"])))
+
+    def with_share(p: Column) -> Column:
+        term = F.lower(F.replace(p["value"], F.lit("\u0130"), F.lit("I")))
+        return F.struct(p["start"].alias("start"), p["kind"].alias("kind"), p["end"].alias("end"),
+                        F.coalesce(F.element_at(shares, term), F.lit(GENERALISE_FROM)).cast("string").alias("value"))
+
+    return (held.join(terms, ["_doc", "text_key"]).withColumn("_places", matches(F.col("text"), len(PATTERNS), pattern))
+            .select("_doc", "text_key", F.transform(outside, with_share).cast(f"array<{_SPAN}>").alias("risky")))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -124,12 +181,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                         F.coalesce("text", F.lit("")).alias("text"))
     found = stored(texts.withColumn("spans", base_spans(F.col("text")))
                    .withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "personal-data")
-    beside = stored(_terms_beside(found.where(F.size("spans") > 0).dropDuplicates(["_doc", "text_key"])), "terms-beside")
-    revealing = stored(revealing_terms(texts, beside).where(F.col("share") >= GENERALISE_FROM), "revealing-terms")
-    span = F.struct("start", F.lit(len(PATTERNS)).alias("kind"), "end", F.col("share").cast("string").alias("value"))
-    risky = (beside.join(revealing, ["entity", "term"]).groupBy("_doc", "text_key", "start", "end")
-             .agg(F.max("share").alias("share")).groupBy("_doc", "text_key")
-             .agg(F.sort_array(F.collect_list(span.cast(_SPAN))).alias("risky")))
+    held = found.where(F.size("spans") > 0).dropDuplicates(["_doc", "text_key"])
+    risky = _marked(held, revealing_terms(texts, held))
     return (found.drop("text").join(risky, ["_doc", "text_key"], "left")
             .withColumn("risky", F.coalesce("risky", F.array().cast(f"array<{_SPAN}>"))))
 

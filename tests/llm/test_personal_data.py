@@ -57,6 +57,19 @@ def test_revealing_terms(spark):
     assert all(got[i] == texts[i] for i in range(11, len(texts)))
 
 
+def test_revealing_terms_far_from_the_entity(spark):
+    letters = [f"Dear İlvarion,\n{prose(i, 80)} ILVARION {prose(i + 50, 80)}\nwrite to me@far.test" for i in range(6)]
+    copied = prose(400, 150) + " Quibble " + prose(401, 150)
+    texts = [t.replace("İ", "I") if i % 2 else t for i, t in enumerate(letters)]
+    texts += [copied + f" {prose(i, 2)} q@far.test" for i in range(500, 506)] + [prose(i, 50) for i in range(200, 260)]
+    got = {r.doc_id: r.text for r in redact(documents(spark, texts)).collect()}
+    assert len(got) == len(texts)
+    for i in range(6):
+        assert "lvarion" not in got[i].lower() and "river" in got[i]
+    # Near copies of one text are no evidence.
+    assert all("Quibble" in got[i] for i in range(6, 12))
+
+
 def test_empty_and_repeated(spark):
     assert redact(documents(spark, [])).count() == 0
     rows = [(1, "to a@b.c"), (1, "to a@b.c"), (None, "to a@b.c"), (None, None)]
