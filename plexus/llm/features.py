@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plexus.llm.words import mix, sequence_hashes, split_words
@@ -54,17 +54,22 @@ def feature_column(text: Column, width: int, word_sizes: Sequence[int] = (),
     return features(text)
 
 
+def hash_sample(rows: DataFrame, label: str, key: str, per_class: int) -> DataFrame:
+    """The rows of about ``per_class`` distinct values of ``key`` for each class.
+
+    A row is chosen by a hash of its key alone, so no task ranks or gathers a class.
+    """
+    hashed = rows.where(F.col(key).isNotNull() & F.col(label).isNotNull()).withColumn("_hash", F.xxhash64(key))
+    shares = hashed.groupBy(label).agg((per_class / F.approx_count_distinct("_hash", 0.02)).alias("_share"))
+    # The hash is hashed again: equal keys stay together, and the choice is independent of other uses of it.
+    place = F.pmod(F.xxhash64("_hash", F.lit(1)), F.lit(1 << 30)) / (1 << 30)
+    return hashed.join(F.broadcast(shares), label).where(place < F.col("_share")).drop("_share")
+
+
 def labelled_sample(rows: DataFrame, label: str, per_class: int) -> DataFrame:
-    """At most ``per_class`` distinct texts of each class, chosen by a hash of the text.
+    """``(label, text)``: about ``per_class`` distinct texts of each class, or all if there are fewer.
 
-    Only hashes are ranked, and each task forwards no more than ``per_class`` of
-    them per class, so a class with most of the rows makes no large task.
+    Copies of a chosen text are merged before they leave their task.
     """
-    hashed = rows.where(F.col("text").isNotNull() & F.col(label).isNotNull()).withColumn(
-        "_hash", F.xxhash64("text"))
-    order = Window.partitionBy(label).orderBy("_hash")
-    chosen = (hashed.groupBy(label, "_hash").agg(F.count("*").alias("_n"))
-              .withColumn("_rank", F.row_number().over(order))
-              .where(F.col("_rank") <= per_class).select(label, "_hash"))
-    return (hashed.join(F.broadcast(chosen), [label, "_hash"])
-            .groupBy(label, "_hash").agg(F.first("text").alias("text")).drop("_hash"))
+    return (hash_sample(rows, label, "text", per_class).groupBy(label, "_hash")
+            .agg(F.first("text").alias("text")).drop("_hash"))

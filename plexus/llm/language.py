@@ -25,7 +25,7 @@ from plexus.llm.words import text_blocks
 
 WIDTH = 512
 NGRAMS = {"char_sizes": (2, 3)}
-#: Labelled texts of each language that the models learn from, at most.
+#: Labelled texts of each language that the models learn from, about.
 SAMPLE_PER_LANGUAGE = 800
 UNDETERMINED = "und"
 
@@ -154,5 +154,5 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     model = fit_languages(docs.where(~held_out()).select("text", "lang"))
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = predict_languages(docs, model)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    whole = docs.select("text", F.struct(*docs.columns).alias("_row"))
+    return predict_languages(whole, model).where(F.col("lang_pred") != UNDETERMINED).select("_row.*")

@@ -36,6 +36,9 @@ LEAST_HASHES = 3
 GENERALISE_FROM = 0.9
 REMOVE_FROM = 0.97
 
+#: Matches that are laid end to end at a time.
+RUN = 256
+
 _SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
@@ -43,7 +46,8 @@ def matches(text: Column, kind: int, pattern: str | Column) -> Column:
     """All matches in order, as spans in code points with the end exclusive.
 
     The text between the matches and the matches themselves are laid end to end,
-    which gives their places.
+    which gives their places.  That is done in runs of ``RUN`` matches, because every
+    step copies the list that it adds to.
     """
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
@@ -58,7 +62,18 @@ def matches(text: Column, kind: int, pattern: str | Column) -> Column:
         return F.when(part["value"].isNull(), done).otherwise(
             F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans")))
 
-    return F.aggregate(parts, empty, lay)["spans"]
+    def lay_run(done: Column, run: Column) -> Column:
+        laid = F.aggregate(run, F.struct(done["at"].alias("at"), empty["spans"].alias("spans")), lay)
+        return F.struct(laid["at"].alias("at"), F.concat(done["runs"], F.array(laid["spans"])).alias("runs"))
+
+    def in_runs(all_parts: Column) -> Column:
+        last = F.floor((F.size(all_parts) - 1) / RUN)
+        return F.transform(F.sequence(F.lit(0).cast("long"), last), lambda i: F.slice(all_parts, (i * RUN + 1).cast("int"), F.lit(RUN)))
+
+    # One-element arrays hold the matches and then the runs, so that neither is found again in each step.
+    runs = F.transform(F.array(parts), in_runs)
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{_SPAN}>>").alias("runs"))
+    return F.get(F.transform(runs, lambda r: F.flatten(F.aggregate(r, start, lay_run)["runs"])), F.lit(0))
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -81,22 +96,30 @@ def base_spans(text: Column) -> Column:
 
 
 def _terms_beside(found: DataFrame) -> DataFrame:
-    """Each whole term within ``REACH`` of an entity, with its span and a hash of the passage."""
-    entity = found.select("_doc", "text_key", "text", "spans", F.explode("spans").alias("entity"))
+    """Each whole term within ``REACH`` of an entity, with its span and a hash of the passage.
+
+    Passages are cut out before they become rows, so that a text with many entities is not copied for each.
+    """
     length = F.char_length("text")
-    sides = F.array(*[F.struct(low.alias("low"), high.alias("high")) for low, high in (
-        (F.greatest(F.lit(0), F.col("entity.start") - REACH), F.col("entity.start")),
-        (F.col("entity.end"), F.least(length, F.col("entity.end") + REACH)))])
-    side = entity.withColumn("length", length).withColumn("side", F.explode(sides)).withColumn(
-        "passage", F.substring("text", F.col("side.low") + 1, F.col("side.high") - F.col("side.low")))
-    term = side.withColumn("term", F.explode(matches(F.col("passage"), len(PATTERNS), TERM)))
+
+    def sides(s: Column, i: Column) -> Column:
+        # At most REACH entities start within REACH characters on either side.
+        around = F.transform(F.slice("spans", F.greatest(F.lit(1), i + 1 - REACH), F.lit(2 * REACH + 1)),
+                             lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
+        places = ((F.greatest(F.lit(0), s["start"] - REACH), s["start"]), (s["end"], F.least(length, s["end"] + REACH)))
+        return F.array(*[F.struct(
+            F.xxhash64(s["value"]).alias("entity"), s["start"].alias("start"), s["end"].alias("end"), low.alias("low"), high.alias("high"),
+            F.substring("text", low + 1, high - low).alias("passage"), around.alias("around")) for low, high in places])
+
+    side = found.select("_doc", "text_key", length.alias("length"), F.explode(F.flatten(F.transform("spans", sides))).alias("side"))
+    term = side.withColumn("term", F.explode(matches(F.col("side.passage"), len(PATTERNS), TERM)))
     start, end = F.col("side.low") + F.col("term.start"), F.col("side.low") + F.col("term.end")
-    whole = (((F.col("term.start") > 0) | (start == 0) | (start == F.col("entity.end")))
-             & ((end < F.col("side.high")) | (end == F.col("length")) | (end == F.col("entity.start"))))
-    inside_entity = F.exists("spans", lambda s: (s["start"] < end) & (start < s["end"]))
+    whole = (((F.col("term.start") > 0) | (start == 0) | (start == F.col("side.end")))
+             & ((end < F.col("side.high")) | (end == F.col("length")) | (end == F.col("side.start"))))
+    inside_entity = F.exists("side.around", lambda s: (s["start"] < end) & (start < s["end"]))
     return term.where(whole & ~inside_entity).select(
-        "_doc", "text_key", F.xxhash64("entity.value").alias("entity"), F.lower("term.value").alias("term"),
-        F.xxhash64("passage").alias("passage"), start.alias("start"), end.alias("end"))
+        "_doc", "text_key", F.col("side.entity").alias("entity"), F.lower("term.value").alias("term"),
+        F.xxhash64("side.passage").alias("passage"), start.alias("start"), end.alias("end"))
 
 
 def _words(text: Column) -> Column:
@@ -142,8 +165,9 @@ def revealing_terms(texts: DataFrame, held: DataFrame) -> DataFrame:
     pairs = stored(together.groupBy("entity", "term").agg(F.count("*").alias("n_pair"))
                    .join(near, ["entity", "term"], "left")
                    .where((F.col("n_pair") >= MIN_PASSAGES) | F.col("near")), "term-pairs")
-    terms = (texts.select(F.explode(_words(F.col("text"))).alias("term"))
-             .join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term")))
+    # Counted before the join, a word leaves each task once and not with every text.
+    terms = (texts.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+             .join(pairs.select("term").distinct(), "term", "left_semi"))
     n = F.lit(float(max(2, texts.count())))
     told = F.log(F.col("n_pair") * n / (F.col("n_term") * F.col("n_entity")))
     own = F.log((n + 1) / F.col("n_entity"))
@@ -207,9 +231,10 @@ def redact(docs: DataFrame) -> DataFrame:
 
     folded = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace,
                          lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.char_length(text))))
-    return (docs.withColumns({"_doc": id_key(), "text_key": text_key()})
-            .join(spans.dropDuplicates(["_doc", "text_key"]), ["_doc", "text_key"], "left")
-            .withColumn("text", F.when(F.size("_spans") > 0, folded).otherwise(text)).select(*docs.columns))
+    keyed = docs.select("text", id_key().alias("_doc"), text_key().alias("text_key"), F.struct(*docs.columns).alias("_row"))
+    return (keyed.join(spans.dropDuplicates(["_doc", "text_key"]), ["_doc", "text_key"], "left")
+            .select(F.col("_row").withField("text", F.when(F.size("_spans") > 0, folded).otherwise(text)).alias("_row"))
+            .select("_row.*"))
 
 
 def _written(spans: Column) -> Column:

@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plexus.llm.documents import read_documents, stored
-from plexus.llm.features import feature_column, labelled_sample, ngram_features
+from plexus.llm.features import feature_column, hash_sample, labelled_sample, ngram_features
 from plexus.llm.words import covered, inside, mix, sequence_hashes, split_words, text_blocks
 
 WIDTH = 512
 NGRAMS = {"word_sizes": (1, 2), "char_sizes": (2, 3)}
-#: Labelled rows of each class that the classifier learns from, at most.
+#: Labelled texts of each class that the classifier learns from, about.
 SAMPLE_PER_CLASS = 1500
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -130,8 +130,13 @@ def score_quality(docs: DataFrame, model: QualityModel | None,
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge all documents with a classifier fitted on the moderators' quality labels."""
+    """Judge all documents with a classifier fitted on the moderators' quality labels.
+
+    The labels to learn from are chosen first, some more than are needed because copies
+    count once; their ids are few enough to broadcast, so no text is shuffled to find them.
+    """
     docs = read_documents(spark, data_dir)
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id").select("text", "quality")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality").where("quality in (0, 1)")
+    chosen = hash_sample(labels, "quality", "doc_id", 2 * SAMPLE_PER_CLASS).select("doc_id", "quality")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality")
     return score_quality(docs, fit_quality(labelled))

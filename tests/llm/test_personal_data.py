@@ -70,6 +70,20 @@ def test_revealing_terms_far_from_the_entity(spark):
     assert all("Quibble" in got[i] for i in range(6, 12))
 
 
+def test_many_matches_in_one_text(spark):
+    text = "10.0.0.1 x " * 9000
+    row = find_personal_data(documents(spark, [text])).select(_written(F.col("spans")).alias("spans")).first()
+    assert row.spans == plain_spans(text)
+
+
+def test_other_columns_stay(spark):
+    docs = documents(spark, ["to a@b.c", "no address"]).withColumn("text_key", F.lit("mine")).withColumn("_doc", F.lit(7))
+    got = redact(docs)
+    assert got.columns == docs.columns
+    assert {(r.text, r.text_key, r._doc) for r in got.select("text", "text_key", F.col("_doc")).collect()} == {
+        ("to [EMAIL]", "mine", 7), ("no address", "mine", 7)}
+
+
 def test_empty_and_repeated(spark):
     assert redact(documents(spark, [])).count() == 0
     rows = [(1, "to a@b.c"), (1, "to a@b.c"), (None, "to a@b.c"), (None, None)]

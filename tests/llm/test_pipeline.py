@@ -20,7 +20,9 @@ def test_stages_on_odd_rows(spark):
         assert docs.columns == COLUMNS + ["mix_block", "mix_place"] * (name == "source mixing")
         sizes.append(docs.count())
     readable = sum(any(c.isalpha() for c in t or "") for t in texts)
-    assert sizes == [readable, readable, sizes[2], sizes[2]] and readable - 5 <= sizes[2] <= readable
+    # The four copies lose their only line and go with it.
+    assert sizes[0] == readable and readable - 8 <= sizes[1] <= readable - 4
+    assert sizes[1] - 5 <= sizes[2] <= sizes[1] and sizes[3] == sizes[2]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert packed.select("doc_id").distinct().count() == sizes[2]
 
@@ -46,3 +48,14 @@ def test_sequences_follow_the_mix(spark):
     assert abs(with_mix - 0.366) < 0.1 < abs(without - 0.366)
     staged = corpus_pipeline.pack_sequences(spark, mixed, "")
     assert staged.exceptAll(corpus_pipeline.pack_sequences(spark, docs, "")).count() > 0
+
+
+@pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="no tokenizer files")
+def test_planted_copies_go_and_clean_texts_stay(spark, scratch_dir):
+    clean = [prose(i, 120) for i in range(40)]
+    near = [t.replace(t.split()[60], "changed", 1) for t in clean[:10]]
+    rows = [(i, t, "en", "s", len(t)) for i, t in enumerate(clean + near + clean[10:20])]
+    spark.createDataFrame(rows, COLUMNS).write.parquet(f"{scratch_dir}/documents.parquet")
+    packed = corpus_pipeline.run(spark, scratch_dir)
+    assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(range(40))
+    assert packed.where("length < 2").isEmpty()
