@@ -10,9 +10,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plexus.llm import language, lines, mixing, near_copies, packing
-from plexus.llm.documents import read_documents, stored
+from plexus.llm.documents import SPACES, read_documents, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -21,8 +22,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep each line only in the first document that has it."""
-    return lines.drop_repeated_lines(docs).select(*docs.columns)
+    """Keep each line only in the first document that has it; documents that are left without words go."""
+    left = lines.drop_repeated_lines(docs).select(*docs.columns)
+    return left.where(F.col("text").rlike(f"[^{SPACES}]"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
