@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plexus.operators import communities, roles
 from plexus.operators.degree import degrees
 from plexus.operators.pagerank import pagerank as pagerank_op
+from plexus.operators.refinement import refine
 from plexus.plans import inputs
 from plexus.plans.centrality import PAGERANK_SQL
 from plexus.plans.parallel import run_together
@@ -206,17 +207,9 @@ def detected_influencer_roles(spark: SparkSession, data_dir: str, k: int = 10) -
     return roles.influencer_roles(influence_scores(spark, edges, "pagerank"), r, k)
 
 
-def influencer_role_study(spark: SparkSession, data_dir: str, k: int = 100,
-                          out_dir: str | None = None) -> DataFrame:
-    """How many of the top-k accounts by PageRank and by degree lead or bridge communities.
-
-    Writes the per-vertex roles, both top-k tables and the kind counts under
-    ``out_dir``; returns the six count rows.
-    """
-    out = out_dir or output_path(spark, "influencer-study")
-    edges = inputs.follow_edges(spark, data_dir)
-    role_table = sinks.write_and_reload(
-        spark, roles.node_roles(edges, home_groups(spark, data_dir)), f"{out}/roles")
+def _role_study(spark: SparkSession, edges: DataFrame, groups: DataFrame, k: int, out: str) -> DataFrame:
+    """Write the per-vertex roles, both top-k tables and the kind counts under ``out``; return the counts."""
+    role_table = sinks.write_and_reload(spark, roles.node_roles(edges, groups), f"{out}/roles")
     counts = []
     for by in ("pagerank", "degree"):
         top = sinks.write_and_reload(
@@ -228,6 +221,21 @@ def influencer_role_study(spark: SparkSession, data_dir: str, k: int = 100,
     return sinks.write_and_reload(spark, result, f"{out}/kind_counts")
 
 
+def influencer_role_study(spark: SparkSession, data_dir: str, k: int = 100,
+                          out_dir: str | None = None) -> DataFrame:
+    """How many of the top-k accounts by PageRank and by degree lead or bridge the home groups."""
+    return _role_study(spark, inputs.follow_edges(spark, data_dir), home_groups(spark, data_dir), k,
+                       out_dir or output_path(spark, "influencer-study"))
+
+
+def influencer_role_study_detected(spark: SparkSession, data_dir: str, k: int = 100,
+                                   out_dir: str | None = None) -> DataFrame:
+    """The same counts for communities detected from the follows alone."""
+    edges = inputs.follow_edges(spark, data_dir)
+    return _role_study(spark, edges, refine(spark, edges, communities.louvain(spark, edges)), k,
+                       out_dir or output_path(spark, "influencer-study-detected"))
+
+
 def group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members, internal, outgoing and incoming follows, and degree mass per home group."""
     edges = inputs.follow_edges(spark, data_dir)

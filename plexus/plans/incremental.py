@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plexus.plans import inputs
+from plexus.plans.connectivity import CONNECTED_COMPONENTS_SQL
 from plexus.plans.degrees import VERTEX_DEGREES_SQL
 from plexus.session import output_path
-from plexus.streaming import follows_stream, upserts
+from plexus.streaming import components_stream, follows_stream, upserts
 
 
 def _outputs(spark: SparkSession, label: str, out_dir: str | None) -> follows_stream.StreamOutputs:
@@ -35,6 +36,17 @@ def windowed_follow_counts(spark: SparkSession, data_dir: str, out_dir: str | No
         spark, source, _outputs(spark, "stream-daily-follows", out_dir), max_files_per_trigger)
 
 
+def streaming_components(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Connected components of a follow stream; returns the final component table."""
+    source = follows_stream.glob_source(inputs.table_path(data_dir, "follows"))
+    return components_stream.stream_components(spark, source, _outputs(spark, "stream-components", out_dir),
+                                               max_files_per_trigger)
+
+
+STREAMING_COMPONENTS_SQL = CONNECTED_COMPONENTS_SQL
+
+
 WINDOWED_FOLLOW_COUNTS_SQL = """SELECT target, CAST(timezone('UTC', created_at) AS DATE) AS day,
   COUNT(*) AS follows
 FROM follows WHERE target IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2"""

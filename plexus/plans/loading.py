@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from plexus.functions.text import TOKEN_PATTERN
 from plexus.operators import degree
+from plexus.operators.anonymize import renumber
 from plexus.plans import inputs
+from plexus.plans.structure import FOLLOW_EDGES_CTE
 from plexus.session import output_path
 from plexus.sources import edge_dump, sinks, tables
 
@@ -153,3 +155,20 @@ SELECT id, CAST(SUM(o) AS BIGINT) AS out_edges, CAST(SUM(i) AS BIGINT) AS in_edg
 FROM (SELECT src AS id, 1 AS o, 0 AS i FROM e UNION ALL SELECT dst, 0, 1 FROM e)
 GROUP BY id"""
 
+
+
+def anonymized_edge_dump(spark: SparkSession, data_dir: str, secret: str = "graph", out_dir: str | None = None) -> DataFrame:
+    """The follow graph as a text dump for publication, with numbers in place of account ids.
+
+    The dump holds nothing but one pair of numbers for each follow.  Returns its edges as
+    a reader of the dump gets them.  Choose a secret of your own for real data.
+    """
+    out = out_dir or output_path(spark, "anonymized-dump")
+    dump = edge_dump.write_edge_list(renumber(spark, inputs.follow_edges(spark, data_dir), secret), f"{out}/edges")
+    return edge_dump.read_edge_list(spark, dump).select(F.col("src").cast("long"), F.col("dst").cast("long"))
+
+
+ANONYMIZED_EDGE_DUMP_SQL = f"""WITH {FOLLOW_EDGES_CTE},
+v AS (SELECT src AS id FROM e UNION SELECT dst FROM e),
+numbers AS (SELECT id, ROW_NUMBER() OVER (ORDER BY sha256('graph:' || CAST(id AS VARCHAR))) - 1 AS number FROM v)
+SELECT a.number AS src, b.number AS dst FROM e JOIN numbers a ON a.id = e.src JOIN numbers b ON b.id = e.dst"""

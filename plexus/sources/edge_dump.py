@@ -41,6 +41,12 @@ def read_edge_list(spark: SparkSession, path: str, comment: str | None = "#") ->
     return classified.where(F.col("reason").isNull()).select("src", "dst")
 
 
+def write_edge_list(edges: DataFrame, path: str) -> str:
+    """Write ``(src, dst)`` edges as text files, one edge a line with a tab between its ends."""
+    edges.select(F.concat_ws("\t", F.col("src").cast("string"), F.col("dst").cast("string"))).write.text(path)
+    return path
+
+
 def _classify(lines: DataFrame, comment: str | None = "#") -> DataFrame:
     """Attach tokens, ``src``/``dst`` and the rejection ``reason`` (null when accepted)."""
     raw = F.col("raw")

@@ -1,5 +1,7 @@
 """Loading, sampling, PageRank, component and clustering queries agree with SQL."""
 
+import re
+
 import pytest
 
 from plexus.plans import centrality, clustering, connectivity, loading
@@ -14,6 +16,7 @@ CASES = [
     (loading.dedupe_redelivered_follows, loading.DEDUPE_REDELIVERED_FOLLOWS_SQL),
     (loading.string_first_vertices, loading.STRING_FIRST_VERTICES_SQL),
     (loading.materialize_graph, loading.MATERIALIZE_GRAPH_SQL),
+    (loading.anonymized_edge_dump, loading.ANONYMIZED_EDGE_DUMP_SQL),
     (centrality.sample_vertices, centrality.SAMPLE_VERTICES_SQL),
     (centrality.sample_edges, centrality.SAMPLE_EDGES_SQL),
     (centrality.pagerank, centrality.PAGERANK_SQL),
@@ -36,7 +39,7 @@ def test_matches_sql(spark, sf001, query, sql):
     assert_matches_sql(query(spark, sf001), sf001, sql)
 
 
-ODD_CASES = CASES[:9] + [CASES[10], CASES[15], CASES[19]]
+ODD_CASES = CASES[:10] + [CASES[11], CASES[16], CASES[20]]
 
 
 @pytest.mark.parametrize("query,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
@@ -44,6 +47,14 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
 
 
+def test_dump_holds_numbers_only(spark, sf0001, scratch_dir):
+    loading.anonymized_edge_dump(spark, sf0001, out_dir=scratch_dir)
+    lines = [row.value for row in spark.read.text(f"{scratch_dir}/edges").collect()]
+    accounts = set(spark.read.parquet(f"{sf0001}/accounts.parquet").toPandas()["user_id"].astype(str))
+    assert lines and all(re.fullmatch(r"[0-9]+\t[0-9]+", line) for line in lines)
+    assert not accounts & {end for line in lines for end in line.split("\t")}
+
+
 def test_large_edge_sample_uses_cut_off_and_matches_sql(spark, sf001):
     sql = centrality.SAMPLE_EDGES_SQL.replace("LIMIT 100000", "LIMIT 20000")
     assert_matches_sql(centrality.sample_edges(spark, sf001, n=20000), sf001, sql)

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from plexus.plans import incremental, inputs
-from plexus.streaming import follows_stream, upserts
+from plexus.streaming import components_stream, follows_stream, upserts
+from tests.conftest import data_root
 from tests.oracle import assert_matches_sql, assert_rows_equal, duck_rows
 
 CASES = [
     (incremental.streaming_degrees, incremental.STREAMING_DEGREES_SQL),
+    (incremental.streaming_components, incremental.STREAMING_COMPONENTS_SQL),
     (incremental.windowed_follow_counts, incremental.WINDOWED_FOLLOW_COUNTS_SQL),
     (incremental.incremental_edge_merge, incremental.INCREMENTAL_EDGE_MERGE_SQL),
     (incremental.degree_batch_merge, incremental.DEGREE_BATCH_MERGE_SQL),
@@ -106,3 +108,29 @@ def test_uncommitted_version_is_ignored(spark, sf0001, scratch_dir):
     final = store.apply(follows)
     assert store.current_version() == 2
     assert_matches_sql(final, sf0001, incremental.INCREMENTAL_EDGE_MERGE_SQL)
+
+
+def test_streaming_components_merge_and_survive_restart(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    outputs = follows_stream.StreamOutputs(*(f"{scratch_dir}/{name}" for name in ("ck", "updates", "table")))
+
+    def land(name, pairs):
+        rows = spark.createDataFrame(pairs, "source long, target long")
+        missing = [F.lit(None).cast(t).alias(c) for c, t in inputs.follows(spark, data_root() + "/odd").dtypes if c not in rows.columns]
+        rows.select("*", *missing).coalesce(1).write.parquet(f"{landing}/{name}")
+
+    def components():
+        table = components_stream.stream_components(spark, landing + "/*", outputs, max_files_per_trigger=1)
+        return dict(map(tuple, table.collect()))
+
+    land("a", [(5, 6), (7, 6), (None, 1), (9, 9)])
+    land("b", [(20, 21), (21, 22), (30, 31)])
+    assert components() == {5: 5, 6: 5, 7: 5, 9: 9, 20: 20, 21: 20, 22: 20, 30: 30, 31: 30}
+    land("c", [(22, 7), (31, 40), (5, 6)])
+    land("d", [(3, 40), (3, None)])
+    merged = {5: 5, 6: 5, 7: 5, 9: 9, 20: 5, 21: 5, 22: 5, 30: 3, 31: 3, 40: 3, 3: 3}
+    assert components() == merged
+    assert components() == merged, "a run without new rows changes nothing"
+    # A batch that is applied again after a failure.
+    again = spark.createDataFrame([(22, 7), (31, 40)], "src long, dst long")
+    assert components_stream.changed_labels(components_stream.current_labels(spark, outputs.updates), again).isEmpty()
