@@ -52,7 +52,8 @@ def test_sequences_follow_the_mix(spark):
 
 @pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="no tokenizer files")
 def test_planted_copies_go_and_clean_texts_stay(spark, scratch_dir):
-    clean = [prose(i, 120) for i in range(40)]
+    # Long enough for one line to be a small part of a text.
+    clean = [prose(i, 400) for i in range(40)]
     near = [t.replace(t.split()[60], "changed", 1) for t in clean[:10]]
     rows = [(i, t, "en", "s", len(t)) for i, t in enumerate(clean + near + clean[10:20])]
     spark.createDataFrame(rows, COLUMNS).write.parquet(f"{scratch_dir}/documents.parquet")
