@@ -22,9 +22,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep each line only in the first document that has it; documents that are left without words go."""
-    left = lines.drop_repeated_lines(docs).select(*docs.columns)
-    return left.where(F.col("text").rlike(f"[^{SPACES}]"))
+    """Keep each line only in the first document that has it.
+
+    A document that earlier ones leave without words, or with less than a fifth of its
+    characters, was a copy of them and goes: its remains are fragments that no later stage
+    could tell from texts of their own.
+    """
+    left = lines.drop_repeated_lines(docs.withColumn("_before", F.char_length("text")))
+    whole = (F.char_length("text") * 5 >= F.col("_before")) & F.col("text").rlike(f"[^{SPACES}]")
+    return left.where(whole).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
