@@ -94,7 +94,6 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_LINE_CHARS,
             .groupBy(id_key().alias("_doc"), F.col("text_key").alias("_text"))
             .agg(F.collect_set("place").alias("_lost")))
 
-    @F.pandas_udf("text string, n_lines long, n_dropped long")
     def without(texts: pd.Series, lost: pd.Series) -> pd.DataFrame:
         rows = []
         for text, places in zip(texts, lost):
@@ -104,8 +103,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_LINE_CHARS,
             rows.append((kept, len(lines), len(gone)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
+    # A caller may filter by the new text; Spark would then clean every text twice, unless told not to repeat this.
+    clean = F.pandas_udf(without, "text string, n_lines long, n_dropped long").asNondeterministic()
     keyed = docs.withColumns({"_doc": id_key(), "_text": text_key()})
-    cleaned = keyed.join(lost, ["_doc", "_text"], "left").withColumn("_new", without("text", "_lost"))
+    cleaned = keyed.join(lost, ["_doc", "_text"], "left").withColumn("_new", clean("text", "_lost"))
     new = {"text": F.col("_new.text"), "n_lines": F.col("_new.n_lines"), "n_dropped": F.col("_new.n_dropped")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.char_length("_new.text").cast(docs.schema["n_chars"].dataType)
