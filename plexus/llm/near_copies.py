@@ -32,6 +32,8 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 #: Shingle counts are kept in this many slots, a fixed quarter of a million numbers.
 SLOTS = 1 << 18
+#: A slot holds a common shingle when it is this many quartile distances above the median.
+EXCESS = 6
 #: Least size of the bit sketch from which a lower bound of the difference of two sets is read.
 SKETCH_BITS = 1024
 
@@ -58,7 +60,11 @@ def shingle_sets(texts: list[bytes], size: int = SHINGLE_WORDS) -> tuple[np.ndar
 
 
 def common_slots(docs: DataFrame, shingle_words: int) -> np.ndarray:
-    """How far above the average each slot of shingle hashes is, over all documents, in powers of two."""
+    """How far above the usual count each slot of shingle hashes is, over all documents, in powers of two.
+
+    A shingle stands out once its count passes a few times the spread of the slots, which
+    grows with the square root of the corpus and not with the corpus itself.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(SLOTS, np.int64)
         for batch in batches:
@@ -70,8 +76,11 @@ def common_slots(docs: DataFrame, shingle_words: int) -> np.ndarray:
 
     counts = stored(docs.select("text").mapInPandas(count, "slot int, n long")
                     .groupBy("slot").agg(F.sum("n").alias("n")), "shingle-slots")
-    mean = F.lit(2.0) * F.greatest(F.lit(1.0), F.lit(counts.agg(F.sum("n") / SLOTS).first()[0] or 0.0))
-    high = counts.where(F.col("n") > mean).select("slot", F.ceil(F.log2(F.col("n") / mean)).alias("level"))
+    # Rare shingles fill all slots about evenly; how evenly shows from which excess on a slot holds a common one.
+    filled = counts.agg(F.percentile("n", [0.25, 0.5]).alias("q"), F.count("*").alias("slots")).first()
+    low, middle = filled["q"] if filled["slots"] > SLOTS // 2 else (0.0, 0.0)
+    excess = (F.col("n") - middle) / max(1.0, EXCESS * (middle - low))
+    high = counts.where(excess > 1).select("slot", F.ceil(F.log2(excess)).alias("level"))
     levels = np.zeros(SLOTS, np.uint8)
     for row in high.toLocalIterator():
         levels[row["slot"]] = row["level"]
