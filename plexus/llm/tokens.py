@@ -5,7 +5,7 @@ and looked up afterwards.  That gives the ids of ``Tokenizer.encode(text,
 add_special_tokens=False)`` at a small part of its time.  Texts with characters
 outside the Latin blocks, where lower-casing depends on the implementation, go
 through the tokenizer itself, and so does everything when the file has another
-structure than the one known here.
+structure than the one known here or the text may hold a special token.
 """
 
 from __future__ import annotations
@@ -59,9 +59,12 @@ class PackedTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.model, self.symbols = self.tokenizer.model, _byte_symbols()
-        self.pattern = self._split_pattern(json.loads(definition))
+        config = json.loads(definition)
+        self.pattern = self._split_pattern(config)
+        # Special tokens in a text become one id, in any case of letters where the file says so.
+        special = "|".join(re.escape(t["content"]) for t in config.get("added_tokens") or [])
+        self.special = re.compile(special, re.IGNORECASE) if special else None
         self.pieces = Remembered(self._encode_piece)
         self.words = Remembered(self._encode_word)
 
@@ -96,7 +99,7 @@ class PackedTokenizer:
             known.older = {}
 
     def encode(self, text: str) -> bytes:
-        if self.pattern is None or _OTHER.search(text):
+        if self.pattern is None or _OTHER.search(text) or self.special and self.special.search(text):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, "<u4").tobytes()
         return b"".join(map(self.words.__getitem__, text.encode().split()))

@@ -45,7 +45,8 @@ def test_plan_equals_plain_best_fit(seed):
 
 @pytest.mark.skipif(not os.path.isfile(PATH), reason="no tokenizer file")
 def test_round_trip(spark):
-    texts = ODD_TEXTS + [prose(i, 30 * i) for i in range(40)] + [prose(3, 90)] * 3
+    texts = (ODD_TEXTS + [prose(i, 30 * i) for i in range(40)] + [prose(3, 90)] * 3
+             + ["one <|endoftext|> two", "<|ENDOFTEXT|>x", "a<|startoftext|><|endoftext|>", "<|endoftext |>"])
     packed = pack_documents(documents(spark, texts, extra={"length": 1, "offset": "x"}), PATH, capacity=256,
                             keep_ids=True).collect()
     tokenizer = Tokenizer.from_file(PATH)

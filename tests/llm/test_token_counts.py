@@ -1,37 +1,63 @@
 """Token counts from the shared trie equal those of a separate search for each word."""
 
-from plexus.llm.token_counts import WORD_START, UnigramCounts, count_tokens
+import math
+from collections import Counter
+
+import pytest
+
+from plexus.llm.token_counts import WORD_START, UnigramCounts, count_tokens, estimate_scores, rank_scores
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 PIECES = (WORD_START, "a", "e", "r", "t", "n", "st", "on", WORD_START + "st", "one", "er", "ri", "v",
           WORD_START + "ri", "ver", "m", "ou", "tain", "l", "i", "g", "h", "s", "o")
 
 
-def best_count(model: UnigramCounts, word: str) -> int:
-    """Viterbi search over one word, from its end."""
+def best_pieces(model: UnigramCounts, word: str) -> list[str | None]:
+    """Viterbi search over one word, from its end; None stands for one byte of an uncovered character."""
     written = WORD_START + word
-    best = {len(written): (0.0, 0)}
+    best = {len(written): (0.0, [])}
     for start in range(len(written) - 1, -1, -1):
         size = len(written[start].encode())
-        options = [(best[start + 1][0] + model.unknown * size, best[start + 1][1] + size)]
+        options = [(best[start + 1][0] + model.unknown * size, [None] * size + best[start + 1][1])]
         for end in range(start + 1, len(written) + 1):
             if written[start:end] in model.scores:
-                options.append((best[end][0] + model.scores[written[start:end]], best[end][1] + 1))
+                options.append((best[end][0] + model.scores[written[start:end]], [written[start:end]] + best[end][1]))
         best[start] = max(options, key=lambda o: round(o[0], 9))
     return best[0][1]
 
 
+def words_of(text):
+    return [w.decode() for w in (text or "").encode().split()]
+
+
 def test_counts_equal_search_by_word(spark):
     texts = ODD_TEXTS + [prose(i, 60) for i in range(20)] + ["stone stones stoner storm river rivers é"]
-    model = UnigramCounts(PIECES)
-    expected = {i: ((t or "").encode().split()) for i, t in enumerate(texts)}
-    found = count_tokens(documents(spark, texts, extra={"n_tokens": 5}), PIECES).collect()
+    model = UnigramCounts(rank_scores(PIECES))
+    expected = dict(enumerate(map(words_of, texts)))
+    found = count_tokens(documents(spark, texts, extra={"n_tokens": 5}), model.scores).collect()
     assert len(found) == len(texts)
     for r in found:
-        words = [w.decode() for w in expected[r.doc_id] if len(w) < 1000]
+        words = [w for w in expected[r.doc_id] if len(w) < 1000]
         if len(words) == len(expected[r.doc_id]):
-            assert (r.n_words, r.n_tokens) == (len(words), sum(best_count(model, w) for w in words))
+            assert (r.n_words, r.n_tokens) == (len(words), sum(len(best_pieces(model, w)) for w in words))
+
+
+def test_scores_come_from_all_words(spark):
+    texts = [None, "", " \t"] + [prose(i, 80) for i in range(30)] + ["stone stoner rivers é"] * 2
+    occurrences = Counter(w for t in texts for w in words_of(t))
+    expected = rank_scores(PIECES)
+    for _ in range(2):
+        model, used = UnigramCounts(expected), Counter()
+        for word, n in occurrences.items():
+            for piece in filter(None, best_pieces(model, word)):
+                used[piece] += n
+        total = sum(used.values()) + len(PIECES)
+        expected = {p: math.log((used[p] + 1) / total) for p in PIECES}
+    found = estimate_scores(documents(spark, texts).repartition(5), PIECES, rounds=2)
+    assert found == pytest.approx(expected) and sum(map(math.exp, found.values())) == pytest.approx(1)
 
 
 def test_empty_table(spark):
-    assert count_tokens(documents(spark, []), PIECES).count() == 0
+    docs = documents(spark, [])
+    scores = estimate_scores(docs, PIECES)
+    assert scores == rank_scores(PIECES) and count_tokens(docs, scores).count() == 0
