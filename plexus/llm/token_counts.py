@@ -31,6 +31,9 @@ VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
 #: Most words whose counts a worker remembers; beyond it the memory starts anew.
 MAX_WORDS = 250_000
+#: The most frequent words, up to this many and this long, are segmented once for all workers.
+COMMON_WORDS = 200_000
+COMMON_LENGTH = 64
 #: Times that piece probabilities are estimated anew; later rounds change few segmentations.
 ROUNDS = 3
 
@@ -50,8 +53,9 @@ class UnigramCounts:
     and each of them more than any piece.
     """
 
-    def __init__(self, scores: Mapping[str, float]):
+    def __init__(self, scores: Mapping[str, float], common: Mapping[str, int] | None = None):
         self.scores = dict(scores)
+        self.common = common or {}
         self.unknown = 2 * min(self.scores.values(), default=-1.0)
         # Lengths to look up by the last three characters; one and two always are.
         lengths = defaultdict(lambda: {1, 2})
@@ -59,7 +63,7 @@ class UnigramCounts:
             if len(piece) > 2:
                 lengths[piece[-3:]].add(len(piece))
         self.lengths = {end: tuple(sorted(found)) for end, found in lengths.items()}
-        self.counts: dict[str, int] = {}
+        self.counts = dict(self.common)
 
     def walk(self, words: Iterable[str]) -> Iterator[tuple[str, str, list[int], list[int]]]:
         """Each distinct word in sorted order, as written with its start mark, with two lists by prefix length.
@@ -106,26 +110,29 @@ class UnigramCounts:
 
     def count(self, documents: list[list[str]]) -> list[int]:
         """Tokens of each document, given as its words."""
-        if len(self.counts) > MAX_WORDS:
-            self.counts.clear()
+        if len(self.counts) > MAX_WORDS + len(self.common):
+            self.counts = dict(self.common)
         new = {w for words in documents for w in words if w not in self.counts}
         self.counts.update((word, tokens[-1]) for word, _, tokens, _ in self.walk(new))
         return [sum(map(self.counts.__getitem__, words)) for words in documents]
 
 
-def estimate_scores(docs: DataFrame, pieces: Iterable[str], rounds: int = ROUNDS) -> dict[str, float]:
-    """Log-probabilities of ``pieces``, ordered from frequent to rare, estimated from all words of ``docs``.
+def count_words(docs: DataFrame) -> DataFrame:
+    """``(word, n)``: how often each word occurs in all of ``docs``, in sorted parts so that neighbours share prefixes."""
+    return (docs.select(F.explode(F.split("text", f"[{SPACES}]+")).alias("word")).where("word <> ''")
+            .groupBy("word").agg(F.count("*").alias("n")).sortWithinPartitions("word"))
 
-    Words are counted once.  Every round segments each distinct word and adds up piece
-    counts; one row per piece of the vocabulary comes to the driver.  One more use of
-    each piece is assumed, so that none becomes impossible.  Without words the first guess stays.
+
+def estimate_scores(words: DataFrame, pieces: Iterable[str], rounds: int = ROUNDS) -> dict[str, float]:
+    """Log-probabilities of ``pieces``, ordered from frequent to rare, estimated from ``(word, n)``.
+
+    Every round segments each distinct word and adds up piece counts; one row per piece
+    of the vocabulary comes to the driver.  One more use of each piece is assumed, so that
+    none becomes impossible.  Without words the first guess stays.
     """
-    writer = StateWriter(docs.sparkSession, "word-counts")
-    words = writer.pin(docs.select(F.explode(F.split("text", f"[{SPACES}]+")).alias("word")).where("word <> ''")
-                       .groupBy("word").agg(F.count("*").alias("n")).sortWithinPartitions("word"))
     scores = rank_scores(pieces)
     for _ in range(rounds):
-        shared = docs.sparkSession.sparkContext.broadcast(scores)
+        shared = words.sparkSession.sparkContext.broadcast(scores)
 
         def used(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             model, total = UnigramCounts(shared.value), Counter()
@@ -141,10 +148,22 @@ def estimate_scores(docs: DataFrame, pieces: Iterable[str], rounds: int = ROUNDS
             break
         total = sum(found.values()) + len(scores)
         scores = {piece: math.log((found.get(piece, 0) + 1) / total) for piece in scores}
-    writer.release()
     return scores
 
 
+def common_words(words: DataFrame, scores: Mapping[str, float], most: int = COMMON_WORDS) -> dict[str, int]:
+    """Token counts of the ``most`` most frequent words, few enough to hand to every worker."""
+    shared = words.sparkSession.sparkContext.broadcast(dict(scores))
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = UnigramCounts(shared.value)
+        for batch in batches:
+            yield pd.DataFrame({"word": batch["word"], "n": model.count([[w] for w in batch["word"]])})
+
+    top = words.where(F.char_length("word") <= COMMON_LENGTH).orderBy(F.desc("n"), "word").limit(most)
+    return dict(map(tuple, top.repartition("word").mapInPandas(counted, "word string, n long").collect()))
+
+
 @lru_cache(maxsize=1)
 def model_pieces(model_path: str) -> tuple[str, ...]:
     """The ordinary pieces of a ``sentencepiece`` model file, most frequent first."""
@@ -155,17 +174,17 @@ def model_pieces(model_path: str) -> tuple[str, ...]:
     return tuple(model.id_to_piece(sorted(plain, key=model.get_score, reverse=True)))
 
 
-def count_tokens(docs: DataFrame, scores: Mapping[str, float]) -> DataFrame:
+def count_tokens(docs: DataFrame, scores: Mapping[str, float], common: Mapping[str, int] | None = None) -> DataFrame:
     """``(doc_id, n_words, n_tokens)`` of every whole text, one row per row of ``docs``.
 
-    ``scores`` has the log-probability of every piece.  Words are separated by ASCII
+    ``scores`` has the log-probability of every piece, ``common`` token counts known already.  Words are separated by ASCII
     white space.  A null, empty or blank text has 0 words and 0 tokens, very long texts
     and words count in full, and an empty table gives no rows; other columns are not carried.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(dict(scores))
+    shared = docs.sparkSession.sparkContext.broadcast((dict(scores), common))
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = UnigramCounts(shared.value)
+        model = UnigramCounts(*shared.value)
         for batch in batches:
             words = [[w.decode() for w in (t or "").encode().split()] for t in batch["text"]]
             counts = []
@@ -184,4 +203,9 @@ def document_token_counts(spark: SparkSession, data_dir: str,
     """Token counts of all documents, to size a training run before tokenising it."""
     docs = read_documents(spark, data_dir)
     pieces = model_pieces(model_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    return count_tokens(docs, estimate_scores(docs, pieces))
+    writer = StateWriter(spark, "word-counts")
+    words = writer.pin(count_words(docs))
+    scores = estimate_scores(words, pieces)
+    common = common_words(words, scores)
+    writer.release()
+    return count_tokens(docs, scores, common)

@@ -5,7 +5,8 @@ from collections import Counter
 
 import pytest
 
-from plexus.llm.token_counts import WORD_START, UnigramCounts, count_tokens, estimate_scores, rank_scores
+from plexus.llm.token_counts import (WORD_START, UnigramCounts, common_words, count_tokens, count_words,
+                                     estimate_scores, rank_scores)
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 PIECES = (WORD_START, "a", "e", "r", "t", "n", "st", "on", WORD_START + "st", "one", "er", "ri", "v",
@@ -53,11 +54,18 @@ def test_scores_come_from_all_words(spark):
                 used[piece] += n
         total = sum(used.values()) + len(PIECES)
         expected = {p: math.log((used[p] + 1) / total) for p in PIECES}
-    found = estimate_scores(documents(spark, texts).repartition(5), PIECES, rounds=2)
+    found = estimate_scores(count_words(documents(spark, texts).repartition(5)), PIECES, rounds=2)
     assert found == pytest.approx(expected) and sum(map(math.exp, found.values())) == pytest.approx(1)
 
 
 def test_empty_table(spark):
     docs = documents(spark, [])
-    scores = estimate_scores(docs, PIECES)
+    scores = estimate_scores(count_words(docs), PIECES)
     assert scores == rank_scores(PIECES) and count_tokens(docs, scores).count() == 0
+
+
+def test_common_words_change_no_count(spark):
+    docs, scores = documents(spark, ODD_TEXTS + [prose(i, 80) for i in range(10)]), rank_scores(PIECES)
+    common = common_words(count_words(docs), scores, most=9)
+    assert len(common) == 9 and "word" in common
+    assert sorted(count_tokens(docs, scores, common).collect()) == sorted(count_tokens(docs, scores).collect())
