@@ -59,3 +59,11 @@ def test_graph_operators_do_not_depend_on_the_split(spark, monkeypatch):
     monkeypatch.setattr(skew, "LIGHT_ROWS", 5)
     assert graph_results(spark) == plain
     assert {c for _, c in plain[0]} == {0, 61}
+
+
+def test_rows_of_a_light_key_do_not_grow_with_the_table(spark, monkeypatch):
+    """One key in a tenth of the rows is less than two fair shares of few tasks, and still too much for one."""
+    monkeypatch.setattr(skew, "LIGHT_ROWS", 5)
+    monkeypatch.setattr(skew, "MOST_ROWS", 50)
+    rows = spark.range(1000).select(F.when(F.col("id") < 100, -1).otherwise(F.col("id")).alias("k"))
+    assert skew.heavy_keys(rows, "k") == [-1]
