@@ -143,6 +143,16 @@ def _entities(held: DataFrame) -> DataFrame:
             .select("_doc", "text_key", *least, F.explode(values).alias("entity")))
 
 
+def _term_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(term, n_term)``: how many texts hold each term of ``wanted``.
+
+    Counted before the join, a word leaves each task once and not with every text.  Spark may
+    move a semi join below the count, so this is an inner join with one row per term.
+    """
+    counts = texts.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    return counts.join(wanted.select("term").distinct(), "term")
+
+
 def revealing_terms(texts: DataFrame, held: DataFrame) -> DataFrame:
     """``(_doc, text_key, term, share)``: the terms of each document that give away an entity in it.
 
@@ -165,9 +175,7 @@ def revealing_terms(texts: DataFrame, held: DataFrame) -> DataFrame:
     pairs = stored(together.groupBy("entity", "term").agg(F.count("*").alias("n_pair"))
                    .join(near, ["entity", "term"], "left")
                    .where((F.col("n_pair") >= MIN_PASSAGES) | F.col("near")), "term-pairs")
-    # Counted before the join, a word leaves each task once and not with every text.
-    terms = (texts.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-             .join(pairs.select("term").distinct(), "term", "left_semi"))
+    terms = _term_counts(texts, pairs)
     n = F.lit(float(max(2, texts.count())))
     told = F.log(F.col("n_pair") * n / (F.col("n_term") * F.col("n_entity")))
     own = F.log((n + 1) / F.col("n_entity"))

@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from plexus.llm import personal_data
 from plexus.llm.personal_data import _written, find_personal_data, redact
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -89,3 +90,12 @@ def test_empty_and_repeated(spark):
     rows = [(1, "to a@b.c"), (1, "to a@b.c"), (None, "to a@b.c"), (None, None)]
     got = redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(str(r.text) for r in got) == ["None", "to [EMAIL]", "to [EMAIL]", "to [EMAIL]"]
+
+
+def test_words_are_counted_before_they_meet_the_terms(spark):
+    texts = spark.createDataFrame([("quartz river quartz",), ("River bend",)], "text string")
+    wanted = spark.sql("SELECT * FROM VALUES ('river'), ('river'), ('bend') AS t(term)")  # known to be small
+    counts = personal_data._term_counts(texts, wanted)
+    assert sorted(map(tuple, counts.collect())) == [("bend", 1), ("river", 2)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
