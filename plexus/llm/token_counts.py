@@ -112,11 +112,17 @@ class UnigramCounts:
         """Tokens of each document, given as its words."""
         if len(self.counts) > MAX_WORDS + len(self.common):
             self.counts = dict(self.common)
-        new = {w for words in documents for w in words if w not in self.counts}
+        new = set().union(*documents).difference(self.counts)
         self.counts.update((word, tokens[-1]) for word, _, tokens, _ in self.walk(new))
         return [sum(map(self.counts.__getitem__, words)) for words in documents]
 
 
+def split_words(text: str | None) -> list[str]:
+    """The words of a text between ASCII white space, decoded all at once."""
+    spaced = b" ".join((text or "").encode().split()).decode()
+    return spaced.split(" ") if spaced else []
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """``(word, n)``: how often each word occurs in all of ``docs``, in sorted parts so that neighbours share prefixes."""
     return (docs.select(F.explode(F.split("text", f"[{SPACES}]+")).alias("word")).where("word <> ''")
@@ -186,7 +192,7 @@ def count_tokens(docs: DataFrame, scores: Mapping[str, float], common: Mapping[s
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = UnigramCounts(*shared.value)
         for batch in batches:
-            words = [[w.decode() for w in (t or "").encode().split()] for t in batch["text"]]
+            words = [split_words(t) for t in batch["text"]]
             counts = []
             for at in range(0, len(words), 200):
                 counts += model.count(words[at:at + 200])

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from plexus.llm import token_counts
 from plexus.llm.token_counts import (WORD_START, UnigramCounts, common_words, count_tokens, count_words,
                                      estimate_scores, rank_scores)
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -69,3 +70,8 @@ def test_common_words_change_no_count(spark):
     common = common_words(count_words(docs), scores, most=9)
     assert len(common) == 9 and "word" in common
     assert sorted(count_tokens(docs, scores, common).collect()) == sorted(count_tokens(docs, scores).collect())
+
+
+def test_split_words_at_ascii_white_space_only():
+    assert token_counts.split_words(" a\x1fb\x0bc\u00a0d \n\u00e9 ") == ["a\x1fb", "c\u00a0d", "\u00e9"]
+    assert token_counts.split_words(None) == token_counts.split_words(" \n") == []
