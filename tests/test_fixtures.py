@@ -116,6 +116,17 @@ def test_louvain_beats_singletons(spark, sf0001):
     assert q > singletons and q > 0.1
 
 
+def test_louvain_needs_few_rounds(spark, sf001, monkeypatch):
+    from plexus.plans import inputs
+    rounds, move = [], communities._move_round
+    monkeypatch.setattr(communities, "_move_round", lambda links, assign, *rest: rounds.append(1) or move(links, assign, *rest))
+    e = inputs.follow_edges(spark, sf001)
+    found = communities.louvain(spark, e)
+    # Rounds over all links are what takes time in a large graph; the partition must not pay for fewer of them.
+    assert communities.modularity(e, found).first()["modularity"] > 0.41
+    assert len(rounds) <= 60
+
+
 def test_stars_roles(spark):
     pairs = [(h, h + i) for h in (0, 10, 20) for i in range(1, 10)] + [(10, 20 + i)
                                                                          for i in range(1, 10)]

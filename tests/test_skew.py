@@ -67,3 +67,22 @@ def test_rows_of_a_light_key_do_not_grow_with_the_table(spark, monkeypatch):
     monkeypatch.setattr(skew, "MOST_ROWS", 50)
     rows = spark.range(1000).select(F.when(F.col("id") < 100, -1).otherwise(F.col("id")).alias("k"))
     assert skew.heavy_keys(rows, "k") == [-1]
+
+
+def test_dealt_rows_stay_in_place(spark, split_small_keys):
+    rows = spark.range(1000).select(F.when(F.col("id") < 800, 7).otherwise(F.col("id")).alias("k"), "id")
+    keyed = rows.select("k").distinct().withColumn("v", F.col("k") * 2)
+    dealt = skew.DealtRows(rows, "k", skew.heavy_keys(rows, "k"))
+    stored = spark.createDataFrame(keyed.collect(), keyed.schema)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = dealt.join(stored)
+        plan = joined._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+        tasks = [r["count"] for r in joined.where("k = 7").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted(joined.collect()) == sorted(rows.join(keyed, "k").collect())
+    # The table is read where it lies; it has no shuffle before the join.
+    assert "ShuffledHashJoin" in plan and "Exchange" not in plan.split("InMemoryTableScan")[0]
+    assert len(tasks) > 1 and max(tasks) < 800
+    dealt.release()
