@@ -16,21 +16,24 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import PowerIterationClustering
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plexus.operators.iterate import StateWriter
 from plexus.operators.reciprocity import marked_relations
-from plexus.operators.structure import simple_edges
+from plexus.operators.skew import DealtRows, heavy_keys
+from plexus.operators.structure import simple_edges, simple_neighbors
 from plexus.operators.structure import vertices as vertex_set
 
 FEATURES = ("log_in", "log_out", "out_per_in", "follow_back", "repeat_share", "automated_share",
             "age_days", "inactive")
 # Clients that post follows without a person at a screen.
 AUTOMATED_CLIENTS = ("api", "import")
+#: Rounds of the power iteration between two writes of the state.
+STORE_EVERY = 5
 
 
 def account_features(follows: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -104,13 +107,31 @@ def spam_scores(follows: DataFrame, accounts: DataFrame) -> DataFrame:
 def spectral_clusters(edges: DataFrame, k: int = 10, max_iter: int = 30) -> DataFrame:
     """``(id, community)`` from power iteration clustering of the simple graph.
 
-    Vertices without a simple edge have no similarity to cluster on and get
-    community -1.
+    Every vertex starts from a random value and takes the mean of its neighbours' values
+    ``max_iter`` times; k-means then groups the values.  Vertices without a simple edge
+    have no similarity to cluster on and get community -1.
     """
-    simple = simple_edges(edges).select(F.col("lo").alias("src"), F.col("hi").alias("dst"),
-                                        F.lit(1.0).alias("weight"))
-    pic = PowerIterationClustering(k=k, maxIter=max_iter, initMode="random", weightCol="weight")
-    clusters = pic.assignClusters(simple).select("id", F.col("cluster").cast("bigint")
-                                                 .alias("community"))
-    return (vertex_set(edges).join(clusters, "id", "left")
-            .select("id", F.coalesce("community", F.lit(-1).cast("bigint")).alias("community")))
+    spark = edges.sparkSession
+    writer = StateWriter(spark, "spectral")
+    simple = writer.pin(simple_edges(edges))
+    nbrs = simple_neighbors(simple)
+    links = DealtRows(nbrs, "nbr", heavy_keys(nbrs, "nbr"))
+    values = nbrs.select("id").distinct().select("id", (F.xxhash64("id") / F.lit(2.0 ** 63)).alias("value"))
+    for i in range(max_iter):
+        values = links.join(values.withColumnRenamed("id", "nbr")).groupBy("id").agg(F.avg("value").alias("value"))
+        if i + 1 == max_iter or (i + 1) % STORE_EVERY == 0:
+            values = writer.store(values)
+    links.release()
+    # The values draw together with every round, so they are spread out again before they are grouped.
+    mean, spread = values.agg(F.avg("value"), F.stddev_pop("value")).first()
+    everyone = vertex_set(edges)
+    if mean is None:
+        clusters = values.select("id", F.lit(-1).alias("cluster"))
+    else:
+        points = array_to_vector(F.array((F.col("value") - mean) / (spread or 1.0)))
+        points = writer.pin(values.select("id", points.alias("features")))
+        clusters = KMeans(k=k, seed=0, predictionCol="cluster").fit(points).transform(points)
+    result = StateWriter(spark, "spectral-clusters").store(everyone.join(clusters.select("id", "cluster"), "id", "left").select(
+        "id", F.coalesce("cluster", F.lit(-1)).cast("bigint").alias("community")))
+    writer.release()
+    return result

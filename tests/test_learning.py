@@ -40,3 +40,16 @@ def test_detected_influencer_roles_use_detected_communities(spark, sf0001):
     assert {r["kind"] for r in rows} <= {"leader", "bridge", "member"}
     expected = {r["id"] for r in community_queries.influencer_roles(spark, sf0001).collect()}
     assert {r["id"] for r in rows} == expected
+
+
+def test_spectral_clusters_of_vertices_with_names(spark):
+    """Two cliques with one link between them, and a vertex that only follows itself."""
+    cliques = [(f"{a}{i}", f"{a}{j}") for a in "xy" for i in range(12) for j in range(i)]
+    edges = spark.createDataFrame([*cliques, ("x0", "y0"), ("z", "z")], "src string, dst string")
+    found = dict(map(tuple, learning.spectral_clusters(edges, 2).collect()))
+    x, y = ({found[f"{a}{i}"] for i in range(12)} for a in "xy")
+    assert found["z"] == -1 and {*x, *y} == {0, 1} and len(x) == len(y) == 1
+
+
+def test_spectral_clusters_without_links(spark):
+    assert learning.spectral_clusters(spark.createDataFrame([(1, 1)], "src long, dst long")).collect() == [(1, -1)]
