@@ -150,11 +150,13 @@ def chunked_degree_job(spark: SparkSession, data_dir: str, chunk_lines: int = CH
     """Degrees counted chunk by chunk over the text dump and merged into one stored table."""
     out = out_dir or output_path(spark, "chunked-degrees")
     chunked = line_chunks(inputs.edge_lines(spark, data_dir), chunk_lines)
-    parsed = edge_dump.load_text_edges(chunked, keep=("batch_id",))
+    # Parsed once; the merge and every side table read the stored edges.
+    parsed = sinks.write_and_reload(
+        spark, edge_dump.load_text_edges(chunked, keep=("batch_id",)).select("src", "dst", "batch_id"), f"{out}/edges")
     store = upserts.VersionedStore(spark, f"{out}/store",
                                    upserts.degree_merge_spec("string", "src", "dst"))
     merged = store.apply(parsed).select("id", "in_degree", "out_degree", "degree")
-    edges = sinks.write_and_reload(spark, parsed.select("src", "dst"), f"{out}/edges")
+    edges = parsed.select("src", "dst")
     run_together(
         lambda: sinks.write_table(top_k(merged, [F.col("degree").desc(), F.col("id").asc()], 10),
                                   f"{out}/top_degree"),

@@ -50,17 +50,17 @@ def write_edge_list(edges: DataFrame, path: str) -> str:
 def _classify(lines: DataFrame, comment: str | None = "#") -> DataFrame:
     """Attach tokens, ``src``/``dst`` and the rejection ``reason`` (null when accepted)."""
     raw = F.col("raw")
-    tokens = line_tokens(utf8_text(raw))
     ok_utf8 = valid_utf8(raw)
-    n_tokens = F.size(tokens)
+    # As the output of a generator the tokens are found once for each line.  As a plain
+    # column Spark would find them again for the filter and for every column made from them.
+    tokens = F.struct(F.when(ok_utf8, line_tokens(utf8_text(raw))).alias("_tokens"))
     reason = F.when(~ok_utf8, F.lit("invalid_utf8"))
     if comment:
         mark = comment.encode()
         reason = (reason.when(is_empty_bytes(raw), F.lit("empty"))
                   .when(F.substring(raw, 1, len(mark)) == F.lit(mark), F.lit("comment")))
-    reason = reason.when(n_tokens != 2, F.lit("token_count"))
-    return (lines
-            .withColumn("_tokens", F.when(ok_utf8, tokens))
+    reason = reason.when(F.size("_tokens") != 2, F.lit("token_count"))
+    return (lines.select("*", F.inline(F.array(tokens)))
             .withColumn("reason", reason)
             .withColumn("tokens", F.when(F.col("reason") == "token_count",
                                          F.size("_tokens").cast("int")))

@@ -20,6 +20,15 @@ def test_text_edge_list_round_trip(spark, scratch_dir):
     assert ("#", "two") in loose and ("#", "header") in loose and len(loose) == 6
 
 
+def test_tokens_of_a_line_are_found_once(spark, capsys):
+    lines = spark.range(3).select(F.lit("dump").alias("file_name"), F.col("id").alias("line_no"),
+                                  F.concat("id", F.lit("\t7")).cast("binary").alias("raw"))
+    edges = edge_dump.load_text_edges(lines)
+    assert sorted((r.src, r.dst) for r in edges.collect()) == [("0", "7"), ("1", "7"), ("2", "7")]
+    edges.explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
+
+
 def test_csv_edges_keep_text_or_cast(spark, scratch_dir):
     path = os.path.join(scratch_dir, "edges.csv")
     with open(path, "w") as f:
